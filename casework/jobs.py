@@ -137,3 +137,7 @@ def race_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rate_statements(prepared(spark, tables_dir))
+
+
+def cohort_sizes(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
+    return reports.cohort_sizes(prepared(spark, tables_dir, as_of))

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions import rules
-from casework.functions.formatting import format_currency, format_percent, percent, round_exact, shortest_percent
+from casework.functions.formatting import (
+    format_currency,
+    format_percent,
+    percent,
+    round_exact,
+    round_scaled,
+    shortest_percent,
+)
 from casework.operators.aggregates import cohort_rate_and_total, group_stats, money_mean, money_sum
 from casework.operators.density import kde_bandwidth, kde_density, value_histogram
 from casework.operators.shares import (
@@ -46,14 +53,11 @@ AMOUNT = "total_bail_amount"
 
 
 def _count_sum(df: DataFrame, keys: Sequence[str], with_mean: bool = False) -> DataFrame:
+    """Rows, summed amount (and mean amount) per key; rows whose first key is null are dropped."""
     aggs = [F.count(F.lit(1)).alias("n"), money_sum(AMOUNT).alias("total_amount")]
     if with_mean:
         aggs.append(money_mean(AMOUNT).alias("avg_amount"))
-    cond = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        cond = c if cond is None else cond & c
-    return df.filter(cond).groupBy(*keys).agg(*aggs)
+    return df.filter(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(*aggs)
 
 
 def request_summary(prep: DataFrame) -> DataFrame:
@@ -100,7 +104,7 @@ def bail_status_summary(prep: DataFrame, case_status: str | None = None) -> Data
     if case_status is not None:
         agg = agg.filter(F.col("status_filter") == case_status)
     agg = share_within_group(agg, "status_filter", "n", "pct_raw")
-    agg = agg.withColumn("pct", F.rint(F.col("pct_raw") * 10.0) / 10.0)
+    agg = agg.withColumn("pct", round_scaled("pct_raw", 1))
     agg = measure_share(agg, "total_amount", "amount_pct", group=["status_filter"])
     agg = order_by_frequency(agg, "bail_status", group=["status_filter"])
     return agg.select(
@@ -130,7 +134,7 @@ def outcome_summary(prep: DataFrame, outcome: str | None = None) -> DataFrame:
     if outcome is not None:
         agg = agg.filter(F.col("outcome_filter") == outcome)
     agg = share_within_group(agg, "outcome_filter", "n", "pct_raw")
-    agg = agg.withColumn("pct", F.rint(F.col("pct_raw") * 10.0) / 10.0)
+    agg = agg.withColumn("pct", round_scaled("pct_raw", 1))
     agg = order_by_frequency(agg, "disposition", group=["outcome_filter"])
     return agg.select(
         "outcome_filter",
@@ -330,3 +334,20 @@ REPORTS = {
     "gender_distribution": gender_distribution,
     "race_distribution": race_distribution,
 }
+
+
+def cohort_sizes(prep: DataFrame) -> DataFrame:
+    """Row counts of the eight named cohorts, in one pass; empty cohorts show n = 0."""
+    cohorts = {
+        "posted": P.posted(),
+        "not_posted": P.not_posted(),
+        "posted_open": P.posted_open(),
+        "posted_closed": P.posted_closed(),
+        "closed": P.closed(),
+        "fta": P.fta(),
+        "forfeit": P.forfeit(),
+        "over_15": P.over_age(15),
+    }
+    counts = prep.agg(*[F.count_if(pred).alias(name) for name, pred in cohorts.items()])
+    pairs = F.array(*[F.struct(F.lit(name).alias("cohort"), F.col(name).alias("n")) for name in cohorts])
+    return counts.select(F.inline(pairs))
