@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.plans import labels, reports
+from casework.plans import ingest, labels, people, profiling, reports, updates
 from casework.plans.prepare import prepare
 from casework.sources.export import read_table, typed_export
 
 # The moment the bail_requests export snapshot was taken; ages are measured at this date.
 EXPORT_AS_OF = "2025-01-01"
+# Default moment for the point-in-time request state.
+STATE_AS_OF = "2025-03-01 00:00:00"
 
 
 def bail_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,3 +143,133 @@ def rate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_sizes(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
     return reports.cohort_sizes(prepared(spark, tables_dir, as_of))
+
+
+# Data quality and breakdowns.
+
+
+def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.value_frequencies(bail_requests(spark, tables_dir))
+
+
+def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.export_quarantine(bail_requests(spark, tables_dir))
+
+
+def money_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.money_reconciliation(bail_requests(spark, tables_dir))
+
+
+def duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.duplicate_requests(bail_requests(spark, tables_dir))
+
+
+def facility_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.facility_name_variants(bail_requests(spark, tables_dir))
+
+
+def money_flow_by_bail_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.money_flow_by_bail_status(prepared(spark, tables_dir))
+
+
+def fta_rate_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.fta_rate_by_facility(prepared(spark, tables_dir))
+
+
+def fta_rate_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.fta_rate_by_race(prepared(spark, tables_dir))
+
+
+def request_summary_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.request_summary_by_facility(prepared(spark, tables_dir))
+
+
+def monthly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.monthly_requests(prepared(spark, tables_dir))
+
+
+def open_cases_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.open_cases_roster(bail_requests(spark, tables_dir))
+
+
+def outcome_by_charge_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.outcome_by_charge_type(prepared(spark, tables_dir))
+
+
+def outcome_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.outcome_by_race(prepared(spark, tables_dir))
+
+
+# People.
+
+
+def distinct_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.distinct_people(bail_requests(spark, tables_dir))
+
+
+def distinct_people_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.distinct_people_approx(bail_requests(spark, tables_dir))
+
+
+def repeat_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.repeat_clients(bail_requests(spark, tables_dir))
+
+
+def new_people_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.new_people_monthly(bail_requests(spark, tables_dir))
+
+
+def person_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return people.person_clusters(bail_requests(spark, tables_dir))
+
+
+# Re-exports.
+
+
+def request_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "request_updates")
+
+
+def request_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.request_upsert(bail_requests(spark, tables_dir), request_updates(spark, tables_dir))
+
+
+def request_state_as_of(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_OF) -> DataFrame:
+    return updates.request_state_as_of(bail_requests(spark, tables_dir), request_updates(spark, tables_dir), as_of)
+
+
+def orphan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.orphan_updates(bail_requests(spark, tables_dir), request_updates(spark, tables_dir))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return updates.status_transitions(request_updates(spark, tables_dir))
+
+
+def request_summary_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = updates.current_requests(bail_requests(spark, tables_dir), request_updates(spark, tables_dir))
+    return reports.request_summary(prepare(current, EXPORT_AS_OF))
+
+
+# Received CSV export files.
+
+
+def export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "export_files")
+
+
+def csv_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.csv_file_ingest(export_files(spark, tables_dir))
+
+
+def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.export_file_audit(export_files(spark, tables_dir))
+
+
+def all_sources_request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from casework.schema import REQUIRED_COLUMNS
+
+    base = bail_requests(spark, tables_dir).select(*REQUIRED_COLUMNS)
+    received = ingest.csv_file_ingest(export_files(spark, tables_dir)).select(*REQUIRED_COLUMNS)
+    s = reports.request_summary(prepare(base.unionByName(received), EXPORT_AS_OF))
+    return s.select("request_status", "n", "pct", "total_amount", "position")

@@ -23,7 +23,7 @@ def request_labels(raw: DataFrame) -> DataFrame:
     rs = rules.request_status_merge(null_if_token("request_status"))
     bs = rules.bail_status_merge(null_if_token("bail_status"))
     return raw.select(
-        "document_id",
+        null_if_token("document_id").alias("document_id"),
         rs.alias("request_status"),
         bs.alias("bail_status"),
         rules.bail_request_status(rs).alias("bail_request_status"),
@@ -34,7 +34,7 @@ def request_labels(raw: DataFrame) -> DataFrame:
 def demographic_labels(raw: DataFrame, as_of=None) -> DataFrame:
     """Age at `as_of` and the grouped gender and race per row."""
     return raw.select(
-        "document_id",
+        null_if_token("document_id").alias("document_id"),
         age_years(parse_us_date(null_if_token("date_of_birth")), as_of).alias("age"),
         rules.gender_group(null_if_token("gender")).alias("gender"),
         rules.race_group(null_if_token("race")).alias("race"),
@@ -45,7 +45,7 @@ def outcome_labels(raw: DataFrame) -> DataFrame:
     """Success outcome and grouped disposition of slot 1's bail disposition per row."""
     d = null_if_token("case1_bail_disposition")
     return raw.select(
-        "document_id",
+        null_if_token("document_id").alias("document_id"),
         rules.case_outcome(d).alias("outcome"),
         rules.disposition_group(d).alias("disposition"),
     )
@@ -54,13 +54,13 @@ def outcome_labels(raw: DataFrame) -> DataFrame:
 def highest_offense(raw: DataFrame) -> DataFrame:
     """The highest charge type across the four slots per row."""
     cols = [null_if_token(c) for c in slot_columns("charge_type")]
-    return raw.select("document_id", rules.highest_offense(cols).alias("highest_offense"))
+    return raw.select(null_if_token("document_id").alias("document_id"), rules.highest_offense(cols).alias("highest_offense"))
 
 
 def slot_sums(raw: DataFrame) -> DataFrame:
     """Bail, initial bail, posted and returned amounts summed over the four slots per row."""
     check_columns(raw)
-    return raw.select("document_id", *slot_sum_columns())
+    return raw.select(null_if_token("document_id").alias("document_id"), *slot_sum_columns())
 
 
 def dv_matches(raw: DataFrame, keywords: Sequence[str] = rules.DV_KEYWORDS) -> DataFrame:
@@ -70,4 +70,4 @@ def dv_matches(raw: DataFrame, keywords: Sequence[str] = rules.DV_KEYWORDS) -> D
         for n, c in enumerate(CHARGE_TEXT_COLUMNS, start=1)
     ]
     slots = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    return raw.select("document_id", slots.alias("matched_slots")).filter(F.size("matched_slots") > 0)
+    return raw.select(null_if_token("document_id").alias("document_id"), slots.alias("matched_slots")).filter(F.size("matched_slots") > 0)
