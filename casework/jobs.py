@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.plans import ingest, labels, people, profiling, reports, updates
+from casework.plans import ingest, labels, people, profiling, refresh, reports, updates
 from casework.plans.prepare import prepare
+from casework.session import work_folder
 from casework.sources.export import read_table, typed_export
+from casework.streaming import streams
 
 # The moment the bail_requests export snapshot was taken; ages are measured at this date.
 EXPORT_AS_OF = "2025-01-01"
@@ -19,6 +21,10 @@ EXPORT_AS_OF = "2025-01-01"
 STATE_AS_OF = "2025-03-01 00:00:00"
 
 
+def _table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def bail_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bail_requests")
 
@@ -273,3 +279,32 @@ def all_sources_request_summary(spark: SparkSession, tables_dir: str) -> DataFra
     received = ingest.csv_file_ingest(export_files(spark, tables_dir)).select(*REQUIRED_COLUMNS)
     s = reports.request_summary(prepare(base.unionByName(received), EXPORT_AS_OF))
     return s.select("request_status", "n", "pct", "total_amount", "position")
+
+
+# Streaming jobs, run over everything available and stopped; state and output live
+# in a fresh folder under the session's shared checkpoint folder.
+
+
+def request_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = work_folder(spark, "request_summary_stream")
+    streams.request_summary_stream(spark, _table_path(tables_dir, "bail_requests"), f"{run}/checkpoint", f"{run}/out")
+    return spark.read.parquet(f"{run}/out")
+
+
+def latest_request_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = work_folder(spark, "latest_request_state_stream")
+    streams.latest_request_state_stream(
+        spark, _table_path(tables_dir, "request_updates"), f"{run}/checkpoint", f"{run}/changes"
+    )
+    return streams.read_latest_state(spark, f"{run}/changes")
+
+
+def csv_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = work_folder(spark, "csv_file_stream_ingest")
+    streams.csv_file_stream_ingest(spark, _table_path(tables_dir, "export_files"), f"{run}/checkpoint", f"{run}/target")
+    return spark.read.parquet(f"{run}/target/records")
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
+    run = work_folder(spark, "dashboard_refresh")
+    return refresh.dashboard_refresh(spark, bail_requests(spark, tables_dir), run, as_of)
