@@ -21,8 +21,9 @@ from casework.schema import NULL_TOKENS
 
 # One record: quoted fields and unquoted runs, up to a line break or the end of the text.
 RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|\z)'
-# One field: at the record start or after a comma, a quoted field or an unquoted run.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# One field after its leading comma (a comma is put in front of every record, so no
+# match is ever empty): a quoted field or an unquoted run.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def records(text: Column) -> Column:
@@ -32,7 +33,7 @@ def records(text: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """Array of a record's field texts, unquoted."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
