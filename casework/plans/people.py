@@ -60,8 +60,8 @@ def distinct_people_approx(raw: DataFrame, relative_sd: float = 0.005) -> DataFr
     With `relative_sd=0.005` the standard error is 0.5%, so the 2% error bound is
     four standard errors; each sketch is about 64 KiB and merges map-side.
     """
-    p = person_columns(raw).filter(F.col("bail_request_status").isNotNull() & F.col("has_key"))
-    key = F.xxhash64("first_key", "last_key", "date_of_birth")
+    p = person_columns(raw).filter(F.col("bail_request_status").isNotNull())
+    key = F.when(F.col("has_key"), F.xxhash64("first_key", "last_key", "date_of_birth"))
     return p.groupBy("bail_request_status").agg(
         F.approx_count_distinct(key, rsd=relative_sd).cast("double").alias("n_people_estimate")
     )
