@@ -9,8 +9,8 @@ graph keeps one edge per (node, key) and alternates two grouped minimums:
 
 until no label changes. Each round is two partial-aggregated shuffles; the number
 of rounds is bounded by the longest shortest chain between two nodes. Labels are
-checkpointed to the session's shared checkpoint folder so lineage stays short and
-a lost executor only recomputes from the last checkpoint.
+written as Parquet to the session's shared checkpoint folder each round, so lineage
+stays short and a lost executor only recomputes from the last written round.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.session import checkpoint_root
+from casework.session import materialize
 
 
 def connected_components(
@@ -33,10 +33,9 @@ def connected_components(
 
     `nodes` holds distinct node ids; `edges` holds distinct (node, key) pairs.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    # The edge list is read in every round, so it is materialized once.
+    e = materialize(edges.select(node, key), "component-edges")
     labels = nodes.select(F.col(node), F.col(node).alias("label"))
-    e = edges.select(node, key)
     for round_no in range(1, max_rounds + 1):
         key_label = e.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
         offered = e.join(key_label, key).groupBy(node).agg(F.min("key_label").alias("offered"))
@@ -49,7 +48,7 @@ def connected_components(
             )
         )
         if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
+            updated = materialize(updated, "component-labels")
         else:
             updated = updated.cache()
         n_changed = updated.filter("changed").count()

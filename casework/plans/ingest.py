@@ -6,59 +6,82 @@ read only once: the earliest received (then smallest file_id) copy counts. A fil
 whose header lacks a required column is rejected and yields no records.
 
 Redelivery detection works on a small metadata row per file (ids, name, SHA-256 of
-the content, header checks); the content itself crosses the network once, when
-copies of one file_id are combined (map-side first) before parsing.
+the content, header checks) and grouped minimums that combine map-side, so neither
+many copies of one file_id nor many re-deliveries of one file land on one task.
+The content itself crosses the network once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.schema import COLUMN_TO_HEADER, HEADER_TO_COLUMN, REQUIRED_HEADERS
-from casework.session import path_exists
+from casework.session import materialize, path_exists
 from casework.sources.csv_text import explode_records, with_records
 
 RECORD_COLUMNS = list(HEADER_TO_COLUMN.values())
 
 
+def _digest(files: DataFrame) -> DataFrame:
+    return files.withColumn("content_sha256", F.sha2(F.col("content"), 256))
+
+
+def _checks(header: str = "header") -> list:
+    required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
+    return [
+        F.array_sort(F.filter(required, lambda h: ~F.array_contains(F.col(header), h))).alias("missing_columns"),
+        F.array_sort(F.array_distinct(F.filter(header, lambda h: ~F.array_contains(required, h)))).alias(
+            "extra_columns"
+        ),
+    ]
+
+
 def file_metadata(files: DataFrame) -> DataFrame:
     """One row per distinct file_id: file_id, file_name, received_at, content_sha256,
-    n_records, missing_columns and extra_columns (both sorted ascending)."""
-    required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
-    parsed = with_records(files.select("file_id", "file_name", "received_at", "content"), "content")
+    n_records, missing_columns and extra_columns (both sorted ascending).
+
+    Each row is reduced to this small summary where it is read; copies of a file_id are
+    then combined map-side, so a file copied many times costs one row per map task.
+    """
+    parsed = with_records(_digest(files).select("file_id", "file_name", "received_at", "content_sha256", "content"),
+                          "content")
     meta = parsed.select(
         "file_id",
         "file_name",
         "received_at",
-        F.sha2(F.col("content"), 256).alias("content_sha256"),
+        "content_sha256",
         F.size("body").cast("bigint").alias("n_records"),
-        F.array_sort(F.filter(required, lambda h: ~F.array_contains(F.col("header"), h))).alias("missing_columns"),
-        F.array_sort(F.array_distinct(F.filter("header", lambda h: ~F.array_contains(required, h)))).alias(
-            "extra_columns"
-        ),
+        *_checks(),
     )
     return meta.dropDuplicates(["file_id"])
 
 
+def first_deliveries(meta: DataFrame) -> DataFrame:
+    """Per (file_name, content_sha256): the earliest (received_at, file_id) as `first`.
+
+    A grouped minimum, combined map-side, so even one file re-delivered very many
+    times is reduced before the shuffle."""
+    return meta.groupBy("file_name", "content_sha256").agg(F.min(F.struct("received_at", "file_id")).alias("first"))
+
+
 def _with_status(meta: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Adds `status`: redelivered (an earlier file had the same name and content),
     else rejected (missing required columns), else accepted. `seen` holds
     (file_name, content_sha256) of files handled by earlier runs."""
-    w = Window.partitionBy("file_name", "content_sha256").orderBy("received_at", "file_id")
-    m = meta.withColumn("_first", F.row_number().over(w) == 1)
+    firsts = first_deliveries(meta)
+    m = meta.join(firsts, ["file_name", "content_sha256"])
+    is_first = (F.col("first.received_at") == F.col("received_at")) & (F.col("first.file_id") == F.col("file_id"))
     if seen is not None:
         prior = seen.select("file_name", "content_sha256").distinct().withColumn("_seen", F.lit(True))
         m = m.join(prior, ["file_name", "content_sha256"], "left")
-        first = F.col("_first") & F.col("_seen").isNull()
-    else:
-        first = F.col("_first")
+        is_first = is_first & F.col("_seen").isNull()
     status = (
-        F.when(~first, F.lit("redelivered"))
+        F.when(~is_first, F.lit("redelivered"))
         .when(F.size("missing_columns") > 0, F.lit("rejected"))
         .otherwise(F.lit("accepted"))
     )
-    return m.withColumn("status", status).drop("_first", "_seen")
+    return m.withColumn("status", status).drop("first", "_seen")
 
 
 def export_file_audit(files: DataFrame) -> DataFrame:
@@ -76,9 +99,22 @@ def parse_files(files: DataFrame, file_ids: DataFrame) -> DataFrame:
 
 
 def csv_file_ingest(files: DataFrame) -> DataFrame:
-    """Request rows of every accepted, first-delivered file."""
-    accepted = _with_status(file_metadata(files)).filter(F.col("status") == "accepted")
-    return parse_files(files, accepted)
+    """Request rows of every accepted, first-delivered file.
+
+    One shuffle: per (file_name, content digest) a grouped minimum of
+    (received_at, file_id, content) keeps the first delivery (copies and
+    re-deliveries are combined map-side), then each kept file is checked and parsed
+    once, inside the task that holds it.
+    """
+    firsts = (
+        _digest(files)
+        .groupBy("file_name", "content_sha256")
+        .agg(F.min(F.struct("received_at", "file_id", "content")).alias("f"))
+        .select(F.col("f.file_id").alias("file_id"), F.col("f.content").alias("content"))
+    )
+    parsed = with_records(firsts, "content")
+    accepted = parsed.filter(F.size(_checks()[0]) == 0)
+    return explode_records(accepted, ["file_id"], COLUMN_TO_HEADER)
 
 
 def ingest_new_files(spark: SparkSession, files: DataFrame, target_dir: str) -> dict[str, int]:
@@ -97,7 +133,7 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, target_dir: str) ->
     if log is not None:
         meta = meta.join(log.select("file_id"), "file_id", "left_anti")
     meta = _with_status(meta, seen=log)
-    meta = meta.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else meta.cache()
+    meta = materialize(meta, "ingest-file-status")
     accepted = meta.filter(F.col("status") == "accepted").select("file_id")
     if path_exists(spark, records_path):
         done = spark.read.parquet(records_path).select("file_id").distinct()
