@@ -86,11 +86,13 @@ FINAL_FORFEIT = "Final Forfeit"
 COMPLETED = "Completed"
 
 
-def gender_group(c: Column | str = "gender") -> Column:
+def gender_bucket(c: Column | str = "gender") -> Column:
+    """'Male' or 'Female' for the listed values; anything else, null included, 'Unknown/Other'."""
     return recode(c, GENDER_GROUPS, UNKNOWN_OTHER)
 
 
-def race_group(c: Column | str = "race") -> Column:
+def race_bucket(c: Column | str = "race") -> Column:
+    """'Black', 'White' or 'Hispanic/Latinx' kept; anything else, null included, 'Unknown/Other'."""
     return recode(c, RACE_GROUPS, UNKNOWN_OTHER)
 
 
@@ -103,10 +105,15 @@ def request_status_merge(c: Column | str = "request_status") -> Column:
 
 
 def bail_request_status(merged_request_status: Column | str) -> Column:
-    """'Completed' for posted requests (merged 'New or In Process' included), else the merged status."""
+    """From the merged request status: 'Completed' for 'New or In Process', else unchanged."""
     return recode(merged_request_status, BAIL_REQUEST_STATUS_GROUPS)
 
 
+def bail_request_status_of_raw(request_status: Column | str) -> Column:
+    """From the raw request status: 'Completed' for 'Completed', 'New' or 'In Process' (bail posted), else unchanged."""
+    return recode(request_status, {COMPLETED: POSTED_REQUEST_STATUSES})
+
+
 def case_status(merged_bail_status: Column | str) -> Column:
     """'Closed' or 'Open' from the merged bail status; null for anything else."""
     return recode(merged_bail_status, CASE_STATUS_GROUPS, None)

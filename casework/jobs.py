@@ -7,9 +7,10 @@ and leave all planning to Spark; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from casework.plans import ingest, labels, people, profiling, refresh, reports, updates
+from casework.plans import prepare as P
 from casework.plans.prepare import prepare
 from casework.session import work_folder
 from casework.sources.export import read_table, typed_export
@@ -29,8 +30,10 @@ def bail_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bail_requests")
 
 
-def prepared(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return prepare(bail_requests(spark, tables_dir), as_of)
+def prepared(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF, where: Column | None = None) -> DataFrame:
+    """The prepared request table; `where` is a raw-text cohort predicate applied at the scan."""
+    raw = bail_requests(spark, tables_dir)
+    return prepare(raw if where is None else raw.filter(where), as_of)
 
 
 # Per-row views.
@@ -80,11 +83,11 @@ def request_summary_display(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bail_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bail_status_summary(prepared(spark, tables_dir))
+    return reports.bail_status_summary(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
 
 
 def outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.outcome_summary(prepared(spark, tables_dir))
+    return reports.outcome_summary(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
 
 
 def charge_type_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,39 +95,39 @@ def charge_type_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def charge_type_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.charge_type_closed(prepared(spark, tables_dir))
+    return reports.charge_type_closed(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
 
 
 def dv_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dv_rate(prepared(spark, tables_dir))
+    return reports.dv_rate(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
 
 
 def dv_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dv_dispositions(prepared(spark, tables_dir))
+    return reports.dv_dispositions(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
 
 
 def fta_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fta_rate(prepared(spark, tables_dir))
+    return reports.fta_rate(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
 
 
 def fta_roster(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.fta_roster(prepared(spark, tables_dir, as_of))
+    return reports.fta_roster(prepared(spark, tables_dir, as_of, where=P.raw_fta()))
 
 
 def forfeit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.forfeit_rate(prepared(spark, tables_dir))
+    return reports.forfeit_rate(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
 
 
 def forfeit_roster(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.forfeit_roster(prepared(spark, tables_dir, as_of))
+    return reports.forfeit_roster(prepared(spark, tables_dir, as_of, where=P.raw_forfeit()))
 
 
 def age_density(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.age_density(prepared(spark, tables_dir, as_of))
+    return reports.age_density(prepared(spark, tables_dir, as_of, where=P.raw_demographic_cohorts()))
 
 
 def age_bandwidth(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.age_bandwidth(prepared(spark, tables_dir, as_of))
+    return reports.age_bandwidth(prepared(spark, tables_dir, as_of, where=P.raw_demographic_cohorts()))
 
 
 def age_histogram(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
@@ -136,11 +139,11 @@ def age_stats(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -
 
 
 def gender_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.gender_distribution(prepared(spark, tables_dir))
+    return reports.gender_distribution(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_demographic_cohorts()))
 
 
 def race_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.race_distribution(prepared(spark, tables_dir))
+    return reports.race_distribution(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_demographic_cohorts()))
 
 
 def rate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,15 +178,15 @@ def facility_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def money_flow_by_bail_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.money_flow_by_bail_status(prepared(spark, tables_dir))
+    return profiling.money_flow_by_bail_status(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
 
 
 def fta_rate_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.fta_rate_by_facility(prepared(spark, tables_dir))
+    return profiling.fta_rate_by_facility(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
 
 
 def fta_rate_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.fta_rate_by_race(prepared(spark, tables_dir))
+    return profiling.fta_rate_by_race(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
 
 
 def request_summary_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,11 +202,11 @@ def open_cases_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outcome_by_charge_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.outcome_by_charge_type(prepared(spark, tables_dir))
+    return profiling.outcome_by_charge_type(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
 
 
 def outcome_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.outcome_by_race(prepared(spark, tables_dir))
+    return profiling.outcome_by_race(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
 
 
 # People.

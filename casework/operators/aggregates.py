@@ -90,6 +90,12 @@ def cohort_total_columns(predicate: Column, value: Column | str) -> list[Column]
     ]
 
 
+def cohort_total(df: DataFrame, predicate: Column, value: Column | str) -> DataFrame:
+    """One row: the cohort's summed value (null if any is missing, 0 for no rows),
+    the null-skipping sum and the count of missing values."""
+    return df.agg(*cohort_total_columns(predicate, value))
+
+
 def cohort_rate_and_total(df: DataFrame, predicate: Column, base: Column, value: Column | str) -> DataFrame:
     """One row for a rate with its money: n, n_base, pct, total_amount, known_amount, n_missing_amount."""
     hit = base & predicate

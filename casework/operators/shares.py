@@ -57,6 +57,11 @@ def order_by_category_total(df: DataFrame, category: str, measure: str, alias: s
     return ranked.withColumn(alias, F.dense_rank().over(w)).drop("_category_total")
 
 
+def label_summary(summary: DataFrame, key: str, rule, label: str) -> DataFrame:
+    """Classify an aggregate's key with a rule (a function from column to column) and put the label first."""
+    return summary.select(rule(F.col(key)).alias(label), *summary.columns)
+
+
 def align_on_key(frames: Sequence[DataFrame], key: str | Sequence[str]) -> DataFrame:
     """Put per-key results side by side: full outer equi-join on the key."""
     return reduce(lambda a, b: a.join(b, on=key, how="full"), frames)

@@ -36,8 +36,8 @@ def demographic_labels(raw: DataFrame, as_of=None) -> DataFrame:
     return raw.select(
         null_if_token("document_id").alias("document_id"),
         age_years(parse_us_date(null_if_token("date_of_birth")), as_of).alias("age"),
-        rules.gender_group(null_if_token("gender")).alias("gender"),
-        rules.race_group(null_if_token("race")).alias("race"),
+        rules.gender_bucket(null_if_token("gender")).alias("gender"),
+        rules.race_bucket(null_if_token("race")).alias("race"),
     )
 
 

@@ -25,14 +25,13 @@ from casework.operators.graph import connected_components
 
 def person_columns(raw: DataFrame) -> DataFrame:
     """Adds first_key, last_key, dob, has_key, the raw-cleaned request_status and bail_request_status."""
-    rs = rules.request_status_merge(null_if_token("request_status"))
     return raw.select(
         null_if_token("document_id").alias("document_id"),
         name_key(null_if_token("first_name")).alias("first_key"),
         name_key(null_if_token("last_name")).alias("last_key"),
         parse_us_date(null_if_token("date_of_birth")).alias("date_of_birth"),
         null_if_token("request_status").alias("request_status"),
-        rules.bail_request_status(rs).alias("bail_request_status"),
+        rules.bail_request_status_of_raw(null_if_token("request_status")).alias("bail_request_status"),
         null_if_token("created_at").alias("created_at"),
     ).withColumn(
         "has_key",

@@ -26,6 +26,22 @@ WORKING_COLUMNS: list[str] = [c for c in REQUIRED_COLUMNS if c not in _DROPPED]
 
 LABEL_COLUMNS = ["bail_request_status", "case_status", "outcome", "disposition", "highest_offense"]
 
+ROSTER_COLUMNS = [
+    "document_id",
+    "first_name",
+    "last_name",
+    "age",
+    "gender",
+    "race",
+    "request_status",
+    "bail_status",
+    "total_bail_amount",
+    "arrest_date",
+    "case1_case_number",
+    "case1_charges",
+    "case1_charge_type",
+]
+
 
 def slot_sum(df_cols: list[Column]) -> Column:
     """Row-wise sum of slot amounts with null counted as 0; never null."""
@@ -44,6 +60,17 @@ def slot_sum_columns() -> list[Column]:
     ]
 
 
+def working_projection(df: DataFrame) -> DataFrame:
+    """The 40 working columns of a typed export; fails naming every missing column."""
+    check_columns(df, WORKING_COLUMNS)
+    return df.select(*WORKING_COLUMNS)
+
+
+def roster_projection(df: DataFrame) -> DataFrame:
+    """The 13 roster columns of the prepared table: identity, demographics, statuses, amount and first case."""
+    return df.select(*ROSTER_COLUMNS)
+
+
 def prepare(raw: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
     """The prepared request table.
 
@@ -67,15 +94,15 @@ def prepare(raw: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
     merged_request = rules.request_status_merge(clean_request_status)
     merged_bail = rules.bail_status_merge(clean_bail_status)
     out = dict(cols)
-    out["gender"] = rules.gender_group(cols["gender"])
-    out["race"] = rules.race_group(cols["race"])
+    out["gender"] = rules.gender_bucket(cols["gender"])
+    out["race"] = rules.race_bucket(cols["race"])
     out["request_status"] = merged_request
     out["bail_status"] = merged_bail
     out["age"] = age_years(cols["date_of_birth"], as_of)
     select = [e.alias(n) for n, e in out.items()]
     select += slot_sum_columns()
     select += [
-        rules.bail_request_status(merged_request).alias("bail_request_status"),
+        rules.bail_request_status_of_raw(clean_request_status).alias("bail_request_status"),
         rules.case_status(merged_bail).alias("case_status"),
         rules.case_outcome(cols["case1_bail_disposition"]).alias("outcome"),
         rules.disposition_group(cols["case1_bail_disposition"]).alias("disposition"),
@@ -128,3 +155,65 @@ def demographic_cohorts() -> Column:
 
 def cohort(df: DataFrame, predicate: Column) -> DataFrame:
     return df.filter(predicate)
+
+
+def cohort_posted(df: DataFrame) -> DataFrame:
+    return df.filter(posted())
+
+
+def cohort_not_posted(df: DataFrame) -> DataFrame:
+    return df.filter(not_posted())
+
+
+def cohort_posted_open(df: DataFrame) -> DataFrame:
+    return df.filter(posted_open())
+
+
+def cohort_posted_closed(df: DataFrame) -> DataFrame:
+    return df.filter(posted_closed())
+
+
+def cohort_closed(df: DataFrame) -> DataFrame:
+    return df.filter(closed())
+
+
+def cohort_fta(df: DataFrame) -> DataFrame:
+    return df.filter(fta())
+
+
+def cohort_forfeit(df: DataFrame) -> DataFrame:
+    return df.filter(forfeit())
+
+
+def cohort_age(df: DataFrame, above: int = 15, statuses: list[str] | None = None) -> DataFrame:
+    """Rows with age strictly above `above` (null ages drop), optionally only the given bail request statuses."""
+    pred = over_age(above)
+    if statuses is not None:
+        pred = pred & F.col("bail_request_status").isin(*statuses)
+    return df.filter(pred)
+
+
+# The same cohorts over the raw export text. Missing-value tokens never equal a
+# vocabulary value, so these hold on the unclean columns and Spark pushes them into
+# the Parquet scan. Filtering the export with one of them before `prepare` gives
+# the same rows as filtering the prepared table with the matching cohort above.
+
+
+def raw_posted() -> Column:
+    return F.col("request_status").isin(*rules.POSTED_REQUEST_STATUSES)
+
+
+def raw_closed() -> Column:
+    return (F.col("request_status") == rules.COMPLETED) & F.col("bail_status").isin(*rules.CLOSED_BAIL_STATUSES)
+
+
+def raw_fta() -> Column:
+    return raw_posted() & (F.col("bail_status") == rules.FTA)
+
+
+def raw_forfeit() -> Column:
+    return (F.col("request_status") == rules.COMPLETED) & (F.col("bail_status") == rules.FINAL_FORFEIT)
+
+
+def raw_demographic_cohorts() -> Column:
+    return F.col("request_status").isin(*rules.POSTED_REQUEST_STATUSES, rules.NOT_POSTED_REQUEST_STATUS)

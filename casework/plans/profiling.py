@@ -129,7 +129,7 @@ def facility_name_variants(raw: DataFrame) -> DataFrame:
     )
 
 
-def money_flow_by_bail_status(prep: DataFrame, raw_slots: DataFrame | None = None) -> DataFrame:
+def money_flow_by_bail_status(prep: DataFrame) -> DataFrame:
     """Posted requests per merged bail status: bail posted, amount returned and what is still out."""
     return (
         prep.filter(P.posted() & F.col("bail_status").isNotNull())
@@ -185,9 +185,11 @@ def monthly_requests(prep: DataFrame) -> DataFrame:
 
 def open_cases_roster(raw: DataFrame) -> DataFrame:
     """Posted requests whose case is open (bail posted or failure to appear), with the next court date."""
-    rs = null_if_token("request_status")
+    # Raw-text predicates (tokens never equal these values), so the filter reaches the scan.
+    keep = F.col("request_status").isin(*rules.POSTED_REQUEST_STATUSES) & F.col("bail_status").isin(
+        *rules.OPEN_BAIL_STATUSES
+    )
     bs = null_if_token("bail_status")
-    keep = rs.isin(*rules.POSTED_REQUEST_STATUSES) & bs.isin(*rules.OPEN_BAIL_STATUSES)
     return raw.filter(keep).select(
         null_if_token("document_id").alias("document_id"),
         null_if_token("first_name").alias("first_name"),

@@ -33,21 +33,7 @@ from casework.operators.shares import (
 )
 from casework.plans import prepare as P
 
-ROSTER_COLUMNS = [
-    "document_id",
-    "first_name",
-    "last_name",
-    "age",
-    "gender",
-    "race",
-    "request_status",
-    "bail_status",
-    "total_bail_amount",
-    "arrest_date",
-    "case1_case_number",
-    "case1_charges",
-    "case1_charge_type",
-]
+ROSTER_COLUMNS = P.ROSTER_COLUMNS
 
 AMOUNT = "total_bail_amount"
 

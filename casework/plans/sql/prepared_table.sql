@@ -14,7 +14,7 @@ SELECT
     case1_case_number, case1_bail_disposition,
     year(DATE '2025-01-01') - year(dob)
         - CASE WHEN 101 < month(dob) * 100 + day(dob) THEN 1 ELSE 0 END AS age,
-    CASE WHEN rs = 'New or In Process' THEN 'Completed' ELSE rs END AS bail_request_status,
+    CASE WHEN request_status IN ('Completed', 'New', 'In Process') THEN 'Completed' ELSE request_status END AS bail_request_status,
     CASE WHEN bs IN ('Returned', 'Eligible for Return', 'Final Forfeit') THEN 'Closed'
          WHEN bs IN ('Posted', 'FTA') THEN 'Open' END AS case_status,
     CASE WHEN case1_bail_disposition IN ('Bond Surrendered', 'Bond Relieved', 'Bond Revoked', 'Capias Served', 'Final Forfeit')

@@ -99,7 +99,7 @@ def test_rate_statements_text(prep):
 def test_rules_compare_exactly(spark):
     df = spark.createDataFrame(
         [("Male",), ("male",), ("Cis Man",), ("Female ",), (None,), ("Cis Woman",)], "g string")
-    got = [r[0] for r in df.select(rules.gender_group("g")).collect()]
+    got = [r[0] for r in df.select(rules.gender_bucket("g")).collect()]
     assert got == ["Male", "Unknown/Other", "Male", "Unknown/Other", "Unknown/Other", "Female"]
 
 
