@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from casework.plans import ingest, labels, people, profiling, refresh, reports, updates
+from casework.plans import ingest, labels, money, people, profiling, refresh, reports, updates
 from casework.plans import prepare as P
 from casework.plans.prepare import prepare
 from casework.session import work_folder
@@ -311,3 +311,18 @@ def csv_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
     run = work_folder(spark, "dashboard_refresh")
     return refresh.dashboard_refresh(spark, bail_requests(spark, tables_dir), run, as_of)
+
+
+# Money over time and per attorney.
+
+
+def days_to_bail_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return money.days_to_bail_return(bail_requests(spark, tables_dir))
+
+
+def attorney_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return money.attorney_outcomes(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
+
+
+def forfeit_amount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return money.forfeit_amount_by_month(bail_requests(spark, tables_dir))
