@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.session import materialize
+from casework.session import discard, materialize_at, work_folder
 
 
 def connected_components(
@@ -33,9 +33,12 @@ def connected_components(
 
     `nodes` holds distinct node ids; `edges` holds distinct (node, key) pairs.
     """
+    spark = nodes.sparkSession
+    run = work_folder(spark, "components")
     # The edge list is read in every round, so it is materialized once.
-    e = materialize(edges.select(node, key), "component-edges")
+    e, _ = materialize_at(edges.select(node, key), f"{run}/edges")
     labels = nodes.select(F.col(node), F.col(node).alias("label"))
+    previous: str | None = None
     for round_no in range(1, max_rounds + 1):
         key_label = e.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
         offered = e.join(key_label, key).groupBy(node).agg(F.min("key_label").alias("offered"))
@@ -48,7 +51,11 @@ def connected_components(
             )
         )
         if round_no % checkpoint_every == 0:
-            updated = materialize(updated, "component-labels")
+            updated, path = materialize_at(updated, f"{run}/labels-{round_no}")
+            if previous is not None:
+                # Written labels of the round before are no longer read by anything.
+                discard(spark, previous)
+            previous = path
         else:
             updated = updated.cache()
         n_changed = updated.filter("changed").count()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.schema import COLUMN_TO_HEADER, HEADER_TO_COLUMN, REQUIRED_HEADERS
-from casework.session import materialize, path_exists
+from casework.session import discard, materialize_at, path_exists, work_folder
 from casework.sources.csv_text import explode_records, with_records
 
 RECORD_COLUMNS = list(HEADER_TO_COLUMN.values())
@@ -133,7 +133,7 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, target_dir: str) ->
     if log is not None:
         meta = meta.join(log.select("file_id"), "file_id", "left_anti")
     meta = _with_status(meta, seen=log)
-    meta = materialize(meta, "ingest-file-status")
+    meta, meta_path = materialize_at(meta, work_folder(spark, "ingest-file-status"))
     accepted = meta.filter(F.col("status") == "accepted").select("file_id")
     if path_exists(spark, records_path):
         done = spark.read.parquet(records_path).select("file_id").distinct()
@@ -145,4 +145,5 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, target_dir: str) ->
         "extra_columns", "status",
     ).write.mode("append").parquet(log_path)
     counts = {r["status"]: r["n"] for r in meta.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    discard(spark, meta_path)
     return counts

@@ -71,8 +71,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     This cuts lineage like a reliable checkpoint, survives lost executors, and computes
     the input only once (a plain checkpoint computes it a second time to save it).
+    `discard` removes the folder once nothing reads it any more.
     """
-    spark = df.sparkSession
-    path = work_folder(spark, name)
+    return materialize_at(df, work_folder(df.sparkSession, name))[0]
+
+
+def materialize_at(df: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """Like `materialize`, writing to `path`; returns the re-read frame and the path."""
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that this library wrote in the same run (never an input path)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(p, True)
