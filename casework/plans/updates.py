@@ -85,7 +85,9 @@ def orphan_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
         .select("document_id", "exported_at", "request_status", "bail_status")
         .dropDuplicates(["document_id", "exported_at"])
     )
-    known = base.select(null_if_token("document_id").alias("document_id"))
+    # Distinct ids first: combined map-side, so an id repeated on many base rows
+    # becomes one row, and the anti join reuses the same hash partitioning.
+    known = base.select(null_if_token("document_id").alias("document_id")).distinct()
     return u.join(known, "document_id", "left_anti")
 
 

@@ -22,6 +22,10 @@ def build_session(master: str | None = None, app_name: str = "casework", **conf:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state (per-request latest state) can grow with the data: keep it in
+        # RocksDB on local disk, checkpointed with each micro-batch, not on the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     defaults.update(conf)
     for k, v in defaults.items():
