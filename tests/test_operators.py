@@ -144,3 +144,23 @@ def test_cohort_nesting_and_shares_sum_to_100(spark, pairs):
     assert total == pytest.approx(100.0) or summary.count() == 0
     again = reports.request_summary(P.prepare(raw.repartition(3), AS_OF))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, summary.collect()))
+
+
+def test_rate_text_and_share_rounding_match_python_for_every_ratio(spark):
+    import numpy as np
+
+    from casework.functions.formatting import percent, shortest_percent
+
+    # Every n/base with 0 <= n <= base <= 120.
+    bases = spark.range(1, 121).withColumnRenamed("id", "base")
+    ratios = bases.withColumn("n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("base"))))
+    got = ratios.select(
+        "n", "base",
+        shortest_percent(round_exact(percent("n", "base"), 2)).alias("text"),
+        round_scaled(percent("n", "base"), 1).alias("share"),
+    ).collect()
+    assert len(got) == 120 * 121 // 2 + 120
+    for r in got:
+        p = r["n"] * 100 / r["base"]
+        assert r["text"] == f"{round(p, 2)}%", (r["n"], r["base"])
+        assert r["share"] == float(np.round(p, 1)), (r["n"], r["base"])
