@@ -132,8 +132,16 @@ def posted_closed() -> Column:
 
 
 def closed() -> Column:
-    """Closed case of a completed request. Narrower than `posted_closed`, which admits new and in-process requests."""
-    return (F.col("request_status") == rules.COMPLETED) & (F.col("case_status") == "Closed")
+    """Closed case of a completed request. Narrower than `posted_closed`, which admits new and in-process requests.
+
+    The bail_request_status term is implied by the others; it lets a prepared table
+    stored in folders per bail_request_status skip the other folders.
+    """
+    return (
+        (F.col("bail_request_status") == rules.COMPLETED)
+        & (F.col("request_status") == rules.COMPLETED)
+        & (F.col("case_status") == "Closed")
+    )
 
 
 def fta() -> Column:

@@ -1,9 +1,10 @@
 """The dashboard's whole job: validate and type the export, write the prepared table,
 the quarantined cells and every report, one folder each.
 
-The prepared table is written once and read back, so the fifteen reports scan a
-typed, column-pruned Parquet table instead of re-parsing the raw export fifteen
-times, and each report's lineage starts at that table.
+The prepared table is written once, in folders per bail request status and case
+status, and read back, so the fifteen reports scan a typed Parquet table (only the
+columns and cohort folders each one needs) instead of re-parsing the raw export
+fifteen times, and each report's lineage starts at that table.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from casework.plans.profiling import export_quarantine
 from casework.sources.export import check_columns
 from casework.sources.sink import report_sink
 
+# The prepared table is written in folders per cohort label, so reports cut from the
+# posted or closed cohorts read only those folders (partition pruning).
+PARTITION_COLUMNS = ["bail_request_status", "case_status"]
+
 
 def dashboard_refresh(spark: SparkSession, raw: DataFrame, output_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
     """Write `<output_dir>/prepared_requests`, `<output_dir>/export_quarantine` and
@@ -30,9 +35,11 @@ def dashboard_refresh(spark: SparkSession, raw: DataFrame, output_dir: str, as_o
     check_columns(raw)
     base = output_dir.rstrip("/")
     prepared_path = f"{base}/prepared_requests"
-    prepare(raw, as_of).write.mode("overwrite").parquet(prepared_path)
+    prepared_df = prepare(raw, as_of)
+    prepared_df.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(prepared_path)
     export_quarantine(raw).write.mode("overwrite").parquet(f"{base}/export_quarantine")
-    prepared = spark.read.parquet(prepared_path)
+    # Read back with the known schema: partition values are never type-inferred.
+    prepared = spark.read.schema(prepared_df.schema).parquet(prepared_path)
     built = {name: build(prepared) for name, build in reports.REPORTS.items()}
     written = report_sink(built, f"{base}/reports", fmt)
     reader = spark.read.format(fmt)
