@@ -24,15 +24,20 @@ def null_if_token(c: Column | str) -> Column:
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 
-def parse_amount(c: Column | str) -> Column:
+def parse_amount(c: Column | str, strict: bool = False) -> Column:
     """Money text -> decimal(18,2).
 
     The text, trimmed of spaces, must be a plain decimal number (optional minus,
-    digits, optional point with one or two digits). Anything else, such as `$1,000`
-    or a missing-value token, gives null.
+    digits, optional point with one or two digits). Anything else, such as `$1,000`,
+    gives null; with `strict=True` it stops the job instead, naming the bad text.
+    Null stays null (clean missing-value tokens first with `null_if_token`).
     """
     t = F.trim(_col(c))
-    return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(MONEY_TYPE))
+    parsed = F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(MONEY_TYPE))
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("amount is not a plain decimal number: "), _col(c)))
+        return F.when(_col(c).isNull(), F.lit(None).cast(MONEY_TYPE)).when(parsed.isNull(), bad.cast(MONEY_TYPE)).otherwise(parsed)
+    return parsed
 
 
 def amount_is_bad(c: Column | str) -> Column:
@@ -49,11 +54,15 @@ def parse_us_date(c: Column | str, strict: bool = False) -> Column:
     cell stops the job.
     """
     c = _col(c)
+    parsed = F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, "M/d/yyyy"))
     if strict:
-        return F.when(c.isNull() | c.isin(*NULL_TOKENS), F.lit(None).cast("date")).otherwise(
-            F.to_date(c, "M/d/yyyy")
+        bad = F.raise_error(F.concat(F.lit("birth date is not a real M/d/yyyy date: "), c))
+        return (
+            F.when(c.isNull() | c.isin(*NULL_TOKENS), F.lit(None).cast("date"))
+            .when(parsed.isNull(), bad.cast("date"))
+            .otherwise(parsed)
         )
-    return F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, "M/d/yyyy"))
+    return parsed
 
 
 def date_is_bad(c: Column | str) -> Column:

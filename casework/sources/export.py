@@ -54,14 +54,14 @@ def typed_export(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     An amount is its trimmed text when that is a plain decimal number; a birth
     date is `M/d/yyyy` text that is a real calendar date. Anything else gives null,
-    or with `strict=True` a birth date that does not parse stops the job.
+    or with `strict=True` an amount or birth date that does not parse stops the job.
     """
     check_columns(raw)
     out = []
     for c in REQUIRED_COLUMNS:
         v = null_if_token(c)
         if c in AMOUNT_COLUMNS:
-            out.append(parse_amount(v).alias(c))
+            out.append(parse_amount(v, strict=strict).alias(c))
         elif c in DATE_COLUMNS:
             out.append(parse_us_date(v, strict=strict).alias(c))
         else:
