@@ -1,10 +1,9 @@
 """The dashboard's whole job: validate and type the export, write the prepared table,
 the quarantined cells and every report, one folder each.
 
-The prepared table is written once, in folders per bail request status and case
-status, and read back, so the fifteen reports scan a typed Parquet table (only the
-columns and cohort folders each one needs) instead of re-parsing the raw export
-fifteen times, and each report's lineage starts at that table.
+The prepared table is written once and read back, so the fifteen reports scan a
+typed Parquet table (only the columns each one needs) instead of re-parsing the raw
+export fifteen times, and each report's lineage starts at that table.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ from casework.plans.profiling import export_quarantine
 from casework.sources.export import check_columns
 from casework.sources.sink import report_sink
 
-# The prepared table is written in folders per cohort label, so reports cut from the
-# posted or closed cohorts read only those folders (partition pruning).
-PARTITION_COLUMNS = ["bail_request_status", "case_status"]
+# The prepared table is deliberately not partitioned by cohort label: at scale every
+# write task would emit one small file per label folder (millions of files), for at
+# most a twofold saving on cohort reports, which already read only their columns.
 
 
 def dashboard_refresh(spark: SparkSession, raw: DataFrame, output_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
@@ -36,7 +35,7 @@ def dashboard_refresh(spark: SparkSession, raw: DataFrame, output_dir: str, as_o
     base = output_dir.rstrip("/")
     prepared_path = f"{base}/prepared_requests"
     prepared_df = prepare(raw, as_of)
-    prepared_df.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(prepared_path)
+    prepared_df.write.mode("overwrite").parquet(prepared_path)
     export_quarantine(raw).write.mode("overwrite").parquet(f"{base}/export_quarantine")
     # Read back with the known schema: partition values are never type-inferred.
     prepared = spark.read.schema(prepared_df.schema).parquet(prepared_path)
