@@ -113,7 +113,9 @@ def csv_file_ingest(files: DataFrame) -> DataFrame:
         .select(F.col("f.file_id").alias("file_id"), F.col("f.content").alias("content"))
     )
     parsed = with_records(firsts, "content")
-    accepted = parsed.filter(F.size(_checks()[0]) == 0)
+    # A rejected file keeps no body, so it yields no records (no filter above the split).
+    missing = F.size(_checks()[0])
+    accepted = parsed.withColumn("body", F.when(missing == 0, F.col("body")))
     return explode_records(accepted, ["file_id"], COLUMN_TO_HEADER)
 
 

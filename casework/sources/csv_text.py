@@ -59,16 +59,21 @@ def explode_records(df: DataFrame, keep: Sequence[str], columns: Mapping[str, st
     Empty cells and missing-value tokens become null.
 
     Header positions are looked up once per file, before the records are exploded,
-    so the per-record projection is a plain indexed read of the field array.
+    so the per-record projection is a plain indexed read of the field array. A file
+    whose `body` is null gives no rows. The explode is an outer one followed by a
+    filter on the generated position: a filter that the optimizer could push below
+    the explode would re-run the record split for every condition it holds.
     """
     names = list(columns)
     positions = [
         F.array_position(F.col("header"), F.lit(columns[n])).cast("int").alias(f"_i{k}") for k, n in enumerate(names)
     ]
     per_file = df.select(*keep, *positions, "body")
-    exploded = per_file.select(
-        *keep, *[f"_i{k}" for k in range(len(names))], F.posexplode("body").alias("_pos", "_rec")
-    ).withColumn("_fields", fields(F.col("_rec")))
+    exploded = (
+        per_file.select(*keep, *[f"_i{k}" for k in range(len(names))], F.posexplode_outer("body").alias("_pos", "_rec"))
+        .filter(F.col("_pos").isNotNull())
+        .withColumn("_fields", fields(F.col("_rec")))
+    )
     values = exploded.select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("record_no"),
