@@ -108,7 +108,7 @@ def client_name_key(c: Column | str) -> Column:
     """`Last, First` and `First Last` to one key: lower-cased, commas removed,
     split on white space and the words sorted, joined by one space. Null when no word remains."""
     words = F.filter(
-        F.split(F.regexp_replace(F.lower(_col(c)), ",", ""), r"\s+"),
+        F.split(F.regexp_replace(F.lower(_col(c)), ",", ""), r"(?U)\s+"),
         lambda w: w != "",
     )
     return F.when(F.size(words) > 0, F.array_join(F.array_sort(words), " "))
