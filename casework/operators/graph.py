@@ -7,8 +7,10 @@ graph keeps one edge per (node, key) and alternates two grouped minimums:
     key label  = min label of the nodes carrying the key
     node label = min(own label, labels of its keys)
 
-until no label changes. Each round is two partial-aggregated shuffles; the number
-of rounds is bounded by the longest shortest chain between two nodes. Labels are
+until no label changes, with pointer jumping (a node also takes its label's label)
+so that chains shrink by half every round. Each round is two partial-aggregated
+shuffles and two joins; the number of rounds grows with the logarithm of the longest
+chain, not with its length. Labels are
 written as Parquet to the session's shared checkpoint folder each round, so lineage
 stays short and a lost executor only recomputes from the last written round.
 """
@@ -42,13 +44,23 @@ def connected_components(
     for round_no in range(1, max_rounds + 1):
         key_label = e.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
         offered = e.join(key_label, key).groupBy(node).agg(F.min("key_label").alias("offered"))
+        offered_labels = labels.join(offered, node, "left").select(
+            node,
+            F.least("label", F.coalesce("offered", "label")).alias("label"),
+            F.col("label").alias("_old"),
+        )
+        # Pointer jumping: a node also takes its label's label, which halves the distance
+        # along chains every round. Many nodes share one label, so this join is skewed on
+        # the left side only, where adaptive execution splits it.
+        parents = offered_labels.select(F.col(node).alias("_parent"), F.col("label").alias("_grand"))
         updated = (
-            labels.join(offered, node, "left")
+            offered_labels.join(parents, offered_labels["label"] == parents["_parent"], "left")
             .select(
                 node,
-                F.least("label", F.coalesce("offered", "label")).alias("label"),
-                (F.coalesce(F.col("offered") < F.col("label"), F.lit(False))).alias("changed"),
+                F.least("label", F.coalesce("_grand", "label")).alias("label"),
+                "_old",
             )
+            .select(node, "label", (F.col("label") < F.col("_old")).alias("changed"))
         )
         if round_no % checkpoint_every == 0:
             updated, path = materialize_at(updated, f"{run}/labels-{round_no}")
@@ -61,5 +73,5 @@ def connected_components(
         n_changed = updated.filter("changed").count()
         labels = updated.select(node, "label")
         if n_changed == 0:
-            break
-    return labels.select(node, F.col("label").alias("cluster_id"))
+            return labels.select(node, F.col("label").alias("cluster_id"))
+    raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")

@@ -110,3 +110,22 @@ def test_repeat_clients_have_two_or_more_rows(spark, data_dir):
     df = people.repeat_clients(spark.read.parquet(f"{data_dir}/odd/bail_requests.parquet"))
     assert df.filter("n_requests < 2").count() == 0
     assert df.filter("n_documents > n_requests OR n_posted > n_requests").count() == 0
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    # A chain of 400 made-up records, each sharing one key with the next.
+    n = 400
+    edges = [(f"n{i:04d}", f"k{i}") for i in range(n)] + [(f"n{i + 1:04d}", f"k{i}") for i in range(n - 1)]
+    e = spark.createDataFrame(edges, "node string, key string")
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)], "node string")
+    got = connected_components(nodes, e, "node", "key", max_rounds=30).collect()
+    assert {r["cluster_id"] for r in got} == {"n0000"} and len(got) == n
+
+
+def test_unconverged_components_raise(spark):
+    n = 50
+    edges = [(f"n{i:04d}", f"k{i}") for i in range(n)] + [(f"n{i + 1:04d}", f"k{i}") for i in range(n - 1)]
+    e = spark.createDataFrame(edges, "node string, key string")
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)], "node string")
+    with pytest.raises(RuntimeError):
+        connected_components(nodes, e, "node", "key", max_rounds=1)
