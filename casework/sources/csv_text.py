@@ -43,6 +43,11 @@ def fields(record: Column) -> Column:
     )
 
 
+def header(text: Column) -> Column:
+    """The header names of a CSV text: its first record's fields, without splitting the rest."""
+    return fields(F.regexp_extract(text, "^" + RECORD_PATTERN, 1))
+
+
 def with_records(df: DataFrame, text_col: str) -> DataFrame:
     """Adds `header` (array of header names) and `body` (array of record strings after the header)."""
     recs = records(F.col(text_col))

@@ -15,7 +15,9 @@ from casework.schema import (
     HEADER_TO_COLUMN,
     OPTIONAL_HEADER_TO_COLUMN,
     REQUIRED_COLUMNS,
+    REQUIRED_HEADERS,
 )
+from casework.sources.csv_text import explode_records, header, with_records
 
 
 class MissingColumnsError(ValueError):
@@ -79,13 +81,36 @@ def rename_headers(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{h}`").alias(mapping[h]) for h in present])
 
 
+def read_csv_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read many CSV export files whose column order may differ, one whole file per task row.
+
+    Each file is read as one text value and parsed by header name (`csv_text`), so files
+    with reordered or extra columns read correctly together. Output: source_file,
+    record_no (1-based within the file), then the 52 columns as text, empty cells and
+    missing-value tokens as null. A file lacking a required column raises
+    `MissingColumnsError` naming every missing header and the file. Suited to many
+    small-to-medium files; a single huge export is better read with `csv_scan`.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("source_file"), F.col("value").alias("content")
+    )
+    required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
+    # Header check first (reads only each file's first record); at most one row comes back.
+    missing = F.array_except(required, header(F.col("content")))
+    bad = files.select("source_file", missing.alias("missing")).filter(F.size("missing") > 0).limit(1).collect()
+    if bad:
+        raise MissingColumnsError(list(bad[0]["missing"]) + [f"(in {bad[0]['source_file']})"])
+    return explode_records(with_records(files, "content"), ["source_file"], COLUMN_TO_HEADER)
+
+
 def csv_scan(spark: SparkSession, path: str | list[str], multiline: bool = True) -> DataFrame:
     """Read CSV exports with a header line into text columns named like the table.
 
     Quoted fields may hold commas, doubled quotes and line breaks. Columns bind by
-    header name, so reordered files read correctly; files read together must share
-    one column order. A file with quoted line breaks cannot be split, so large
-    exports scale through many files (or Parquet) rather than one big file.
+    header name, so a reordered file reads correctly; files read together in one call
+    must share one column order (use `read_csv_files` for a mix). A file with quoted
+    line breaks cannot be split, so large exports scale through many files (or
+    Parquet) rather than one big file.
     """
     df = (
         spark.read.option("header", True)

@@ -108,3 +108,40 @@ def test_kde_matches_numpy_brute_force(spark):
             assert x == pytest.approx(grid[i], rel=1e-12)
             assert d == pytest.approx(dens[i], rel=1e-9)
     assert not any(k[0] == "C" for k in got)
+
+
+def test_read_csv_files_with_different_column_orders(spark, scratch):
+    from casework.sources.export import read_csv_files
+
+    # Made-up records in two files: one in export order, one reversed with an extra column.
+    base = {c: None for c in REQUIRED_COLUMNS}
+    a = dict(base, document_id="a1", request_status="Completed", case1_charges='Theft, "petty"\nsecond line',
+             total_bail_amount="100")
+    b = dict(base, document_id="b1", request_status="New", total_bail_amount="NA", facility="Big Jail")
+    folder = f"{scratch}/files"
+    os.makedirs(folder)
+    header_a = [COLUMN_TO_HEADER[c] for c in REQUIRED_COLUMNS]
+    _write_csv(f"{folder}/a.csv", header_a, [[a[c] for c in REQUIRED_COLUMNS]])
+    cols_b = list(reversed(REQUIRED_COLUMNS))
+    _write_csv(f"{folder}/b.csv", [COLUMN_TO_HEADER[c] for c in cols_b] + ["Intake Notes"],
+               [[b[c] for c in cols_b] + ["notes, with a comma"]])
+    df = read_csv_files(spark, folder)
+    assert df.columns[:2] == ["source_file", "record_no"] and df.columns[2:] == REQUIRED_COLUMNS
+    got = {r["document_id"]: r for r in df.collect()}
+    assert got["a1"]["case1_charges"] == 'Theft, "petty"\nsecond line'
+    assert got["a1"]["record_no"] == 1 and got["b1"]["facility"] == "Big Jail"
+    assert got["b1"]["total_bail_amount"] is None and got["b1"]["request_status"] == "New"
+    typed = typed_export(df)
+    assert {r["document_id"]: str(r["total_bail_amount"]) for r in typed.collect()} == {"a1": "100.00", "b1": "None"}
+
+
+def test_read_csv_files_names_missing_headers(spark, scratch):
+    from casework.sources.export import read_csv_files
+
+    folder = f"{scratch}/short"
+    os.makedirs(folder)
+    header = [COLUMN_TO_HEADER[c] for c in REQUIRED_COLUMNS if c != "gender"]
+    _write_csv(f"{folder}/x.csv", header, [["v"] * len(header)])
+    with pytest.raises(MissingColumnsError) as err:
+        read_csv_files(spark, folder)
+    assert err.value.missing[0] == "Gender"
