@@ -73,16 +73,11 @@ def kde_density(
         "hi", F.max(value).over(whole).cast("double")
     )
     usable = m.filter(F.col("h").isNotNull() & (F.col("h") > 0))
-    step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
-    grid = usable.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    x = F.when(F.col("grid_index") == points - 1, F.col("hi")).otherwise(
-        F.col("grid_index").cast("double") * step + F.col("lo")
-    )
+    grid = linear_grid(usable, "lo", "hi", points)
     z = (F.col("x") - F.col(value).cast("double")) / F.col("h")
     kernel = F.col("w") * F.exp(-0.5 * z * z) / (F.col("n") * F.col("h") * F.lit(_SQRT_2PI))
     return (
-        grid.withColumn("x", x)
-        .groupBy(group, "grid_index", "x")
+        grid.groupBy(group, "grid_index", "x")
         .agg(F.sum(kernel).alias("density"))
         .select(group, F.col("grid_index").cast("int").alias("grid_index"), F.col("x").alias(out_name), "density")
     )

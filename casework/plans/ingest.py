@@ -16,13 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.schema import COLUMN_TO_HEADER, HEADER_TO_COLUMN, REQUIRED_HEADERS
+from casework.schema import COLUMN_TO_HEADER, REQUIRED_HEADERS
 from casework.session import discard, materialize_at, path_exists, work_folder
 from casework.sources.csv_text import explode_records, with_records
 
-RECORD_COLUMNS = list(HEADER_TO_COLUMN.values())
-
-
 def _digest(files: DataFrame) -> DataFrame:
     return files.withColumn("content_sha256", F.sha2(F.col("content"), 256))
 
