@@ -11,10 +11,11 @@ handling because the update side holds exactly one row per id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.cleaning import null_if_token
+from casework.operators.sequence import consecutive_pairs
 
 UPDATE_FIELDS = [
     "request_status",
@@ -114,35 +115,19 @@ def current_requests(base: DataFrame, updates: DataFrame) -> DataFrame:
 def status_transitions(updates: DataFrame) -> DataFrame:
     """Counts of bail-status changes between consecutive re-exports of the same request.
 
-    Exports are ordered by exported_at, never by arrival. To keep one request with a
-    huge number of exports from landing on one task, rows are split by export day:
-    pairs inside a (request, day) come from a window over that bucket, and pairs that
-    cross days come from each bucket's first and last rows, a table with one row per
-    (request, day).
+    Exports are ordered by exported_at, never by arrival. Consecutive pairs come from
+    `consecutive_pairs`, which range-partitions on (request, exported_at), so even one
+    request with a very large number of exports is spread over many tasks.
     """
     u = (
         clean_updates(updates)
         .select("document_id", "exported_at", "bail_status")
         .dropDuplicates(["document_id", "exported_at"])
-        .withColumn("day", F.to_date("exported_at"))
     )
-    w = Window.partitionBy("document_id", "day").orderBy("exported_at")
-    within = (
-        u.withColumn("from_status", F.lag("bail_status").over(w))
-        .withColumn("rn", F.row_number().over(w))
-        .filter(F.col("rn") > 1)
-        .select("from_status", F.col("bail_status").alias("to_status"))
+    pairs = consecutive_pairs(u, "document_id", "exported_at", "bail_status")
+    changed = ~F.col("prev_value").eqNullSafe(F.col("bail_status"))
+    return (
+        pairs.filter(changed)
+        .groupBy(F.col("prev_value").alias("from_status"), F.col("bail_status").alias("to_status"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    ends = u.groupBy("document_id", "day").agg(
-        F.min(F.struct("exported_at", "bail_status")).alias("first"),
-        F.max(F.struct("exported_at", "bail_status")).alias("last"),
-    )
-    wd = Window.partitionBy("document_id").orderBy("day")
-    across = (
-        ends.withColumn("prev_last", F.lag("last").over(wd))
-        .filter(F.col("prev_last").isNotNull())
-        .select(F.col("prev_last.bail_status").alias("from_status"), F.col("first.bail_status").alias("to_status"))
-    )
-    pairs = within.unionByName(across)
-    changed = ~F.col("from_status").eqNullSafe(F.col("to_status"))
-    return pairs.filter(changed).groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("n"))

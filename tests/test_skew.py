@@ -83,3 +83,25 @@ def test_hot_record_id_in_duplicates_and_upserts(spark, raw):
     want = collections.Counter((a, b) for a, b in zip(ordered, ordered[1:]) if a != b)
     got = {(r[0], r[1]): r[2] for r in updates.status_transitions(ups).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_consecutive_pairs_match_a_sorted_scan(spark, partitions):
+    from casework.operators.sequence import consecutive_pairs
+
+    # Made-up ordered rows: one key with most rows, a few small keys, null values included.
+    rows = [("big", i, None if i % 9 == 0 else f"v{i % 4}") for i in range(300)]
+    rows += [(f"k{j}", i, f"w{(i + j) % 3}") for j in range(5) for i in range(j + 1)]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    got = sorted(
+        ((r["k"], r["prev_value"], r["v"]) for r in consecutive_pairs(df, "k", "t", "v", partitions).collect()),
+        key=repr,
+    )
+    want = []
+    by_key = collections.defaultdict(list)
+    for k, t, v in rows:
+        by_key[k].append((t, v))
+    for k, items in by_key.items():
+        items.sort()
+        want += [(k, a[1], b[1]) for a, b in zip(items, items[1:])]
+    assert got == sorted(want, key=repr)
