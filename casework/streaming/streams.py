@@ -22,7 +22,7 @@ from casework.functions.formatting import percent, round_scaled
 from casework.operators.shares import measure_share, order_by_frequency
 from casework.plans import ingest
 from casework.plans.updates import UPDATE_FIELDS, clean_updates
-from casework.session import is_directory
+from casework.session import is_directory, path_exists
 
 
 def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -148,14 +148,61 @@ def latest_request_state_stream(
     return _run(writer, checkpoint, trigger_once)
 
 
-def read_latest_state(spark: SparkSession, output: str) -> DataFrame:
-    """The current state table: for each document_id, its row from the latest micro-batch that changed it."""
-    changes = spark.read.parquet(output)
+def _snapshots(output: str) -> str:
+    return f"{output.rstrip('/')}.compacted"
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
+    """The newest compaction point (a micro-batch id), or None when there is none."""
+    folder = _snapshots(output)
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    points = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith("upto=")
+        and path_exists(spark, f"{st.getPath().toString()}/_SUCCESS")
+    ]
+    return max(points) if points else None
+
+
+def _state(spark: SparkSession, output: str, top: int | None = None) -> DataFrame:
+    """Latest row per document_id over the newest snapshot and the micro-batches after it
+    (up to `top` when given)."""
     fields = ["exported_at", *UPDATE_FIELDS, "n_exports"]
+    changes = spark.read.parquet(output)
+    if top is not None:
+        changes = changes.filter(F.col("batch_id") <= top)
+    upto = _latest_snapshot(spark, output)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{_snapshots(output)}/upto={upto}").withColumn("batch_id", F.lit(upto))
+        changes = snapshot.unionByName(changes.filter(F.col("batch_id") > upto).select(*snapshot.columns))
     latest = F.max_by(F.struct(*fields), F.col("batch_id")).alias("s")
     return changes.groupBy("document_id").agg(latest).select("document_id", "s.*")
 
 
+def read_latest_state(spark: SparkSession, output: str) -> DataFrame:
+    """The current state table: for each document_id, its row from the latest micro-batch
+    that changed it. When a compacted snapshot exists, only the snapshot and the
+    micro-batches after it are read (the rest is pruned by batch_id)."""
+    return _state(spark, output)
+
+
+def compact_latest_state(spark: SparkSession, output: str) -> int | None:
+    """Write the current state as a snapshot beside the change log, so later reads skip the
+    micro-batches it covers. Returns the last micro-batch id it covers (None if no data).
+    Earlier folders are left in place."""
+    top = spark.read.parquet(output).agg(F.max("batch_id").alias("m")).collect()[0]["m"]
+    if top is None:
+        return None
+    # Only changes up to `top` go into the snapshot, even if a micro-batch lands meanwhile.
+    _state(spark, output, int(top)).write.mode("overwrite").parquet(f"{_snapshots(output)}/upto={top}")
+    return int(top)
+
+
 # Export files, ingested exactly once as they land.
 
 

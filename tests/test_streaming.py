@@ -68,3 +68,22 @@ def test_csv_file_stream_ingest_exactly_once(spark, data_dir, scratch):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     log = spark.read.parquet(f"{scratch}/target/file_log")
     assert log.filter("status = 'rejected'").filter(F.size("missing_columns") == 0).count() == 0
+
+
+def test_compacted_state_reads_the_same(spark, data_dir, scratch):
+    updates = spark.read.parquet(f"{data_dir}/odd/request_updates.parquet")
+    staged = _land(updates, f"{scratch}/staged", 3, "exported_at")
+    source = f"{scratch}/source"
+    _move_into(spark, staged[0], source)
+    streams.latest_request_state_stream(spark, source, f"{scratch}/ckpt", f"{scratch}/changes")
+    assert streams.compact_latest_state(spark, f"{scratch}/changes") == 0
+    _move_into(spark, staged[1], source)
+    _move_into(spark, staged[2], source)
+    streams.latest_request_state_stream(spark, source, f"{scratch}/ckpt", f"{scratch}/changes", max_files_per_trigger=1)
+    before = sorted(map(tuple, streams.read_latest_state(spark, f"{scratch}/changes").collect()), key=repr)
+    top = streams.compact_latest_state(spark, f"{scratch}/changes")
+    assert top is not None and top >= 1
+    after = sorted(map(tuple, streams.read_latest_state(spark, f"{scratch}/changes").collect()), key=repr)
+    assert after == before
+    assert_same(streams.read_latest_state(spark, f"{scratch}/changes"), f"{data_dir}/odd",
+                reference_sql("latest_request_state_stream"))
