@@ -135,7 +135,9 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, target_dir: str) ->
     meta, meta_path = materialize_at(meta, work_folder(spark, "ingest-file-status"))
     accepted = meta.filter(F.col("status") == "accepted").select("file_id")
     if path_exists(spark, records_path):
-        done = spark.read.parquet(records_path).select("file_id").distinct()
+        # Files of this run already in the records table (a stop between the two writes).
+        # The semi join keeps the big side unshuffled: only this run's few ids are hashed.
+        done = spark.read.parquet(records_path).select("file_id").join(accepted, "file_id", "left_semi").distinct()
         accepted = accepted.join(done, "file_id", "left_anti")
     new_records = parse_files(files, accepted)
     new_records.write.mode("append").parquet(records_path)
