@@ -326,3 +326,7 @@ def attorney_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forfeit_amount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return money.forfeit_amount_by_month(bail_requests(spark, tables_dir))
+
+
+def court_date_status(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
+    return money.court_date_status(bail_requests(spark, tables_dir), as_of)

@@ -1,5 +1,5 @@
-"""How long bail money stays out, what each attorney's closed cases came to, and
-forfeits over time.
+"""How long bail money stays out, what each attorney's closed cases came to, forfeits
+over time, and whether open cases' court dates are current.
 
 These follow the dashboard's rules (cohorts, disposition groups, success outcome)
 and, like the reports, aggregate before any shuffle. The median of whole-day spans
@@ -76,3 +76,25 @@ def forfeit_amount_by_month(raw: DataFrame) -> DataFrame:
         money_sum("amount").alias("total_amount"),
         F.count_if(F.col("amount").isNull()).alias("n_missing_amount"),
     )
+
+
+def court_date_status(raw: DataFrame, as_of: str) -> DataFrame:
+    """Open posted cases (bail posted or failure to appear) per facility (exact text, null
+    kept as its own row): n_open, n_upcoming (next court date on or after `as_of`), n_past
+    (before it: the record likely needs an update) and n_no_date (missing or unreadable)."""
+    keep = F.col("request_status").isin(*rules.POSTED_REQUEST_STATUSES) & F.col("bail_status").isin(
+        *rules.OPEN_BAIL_STATUSES
+    )
+    d = parse_us_date(null_if_token("next_court_date"))
+    ref = F.lit(as_of).cast("date")
+    return (
+        raw.filter(keep)
+        .select(null_if_token("facility").alias("facility"), d.alias("next_court_date"))
+        .groupBy("facility")
+        .agg(
+            F.count(F.lit(1)).alias("n_open"),
+            F.count_if(F.col("next_court_date") >= ref).alias("n_upcoming"),
+            F.count_if(F.col("next_court_date") < ref).alias("n_past"),
+            F.count_if(F.col("next_court_date").isNull()).alias("n_no_date"),
+        )
+    )
