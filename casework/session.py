@@ -37,15 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
     When the session names none (a laptop or a test), one is made under the local
-    temporary directory and set on the session; a cluster always names its own.
+    temporary directory and given to the SparkContext; a cluster always names its own.
+    The setting itself cannot change at run time, so it is only read.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         d = tempfile.mkdtemp(prefix="casework-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
