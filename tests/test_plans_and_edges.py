@@ -17,7 +17,9 @@ BATCH_JOBS = [
     "age_stats", "gender_distribution", "race_distribution", "rate_statements", "cohort_sizes", "value_frequencies",
     "export_quarantine", "duplicate_requests", "facility_name_variants", "distinct_people", "repeat_clients",
     "new_people_monthly", "request_upsert", "status_transitions", "csv_file_ingest", "export_file_audit",
-    "age_density", "money_flow_by_bail_status", "days_to_bail_return",
+    "age_density", "money_flow_by_bail_status", "days_to_bail_return", "attorney_outcomes",
+    "forfeit_amount_by_month", "court_date_status", "request_state_as_of", "orphan_updates",
+    "open_cases_roster", "monthly_requests",
 ]
 
 
