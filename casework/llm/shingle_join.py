@@ -42,7 +42,9 @@ def _part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """One hash per part of the set, for every size class that a partner may fall in.
 
     A pair is matched in the class of its smaller set. Sets of at most `hi` shingles that
-    reach the threshold differ in at most hi * (100 - percent) / percent shingles.
+    reach the threshold differ in at most hi * (100 - percent) / percent shingles, and so in
+    at most as many parts. Of the other parts, more than a set has empty ones must hold
+    shingles, so empty parts, which many sets share, count only for a set that has too many.
     """
     n = len(shingles)
     if not n:
@@ -51,14 +53,19 @@ def _part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     out = []
     for size_class in range(_size_class(smallest), _size_class(n) + 1):
         hi = math.ceil(CLASS_RATIO ** (size_class + 1))
-        parts = hi * (100 - percent) // percent + 1
+        most = hi * (100 - percent) // percent  # shingles that partners may differ by
+        if not most:
+            continue  # only an equal set is a partner
+        parts = most + most // 8 + 2
         part = (shingles % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles[order]), dtype=np.uint64)])
         ends = np.searchsorted(part[order], np.arange(parts + 1))
         label = np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 40)
-        out.append(mix((sums[ends[1:]] - sums[ends[:-1]]) ^ mix(label)))
-    return np.concatenate(out)
+        signatures = mix((sums[ends[1:]] - sums[ends[:-1]]) ^ mix(label))
+        full = ends[1:] > ends[:-1]
+        out.append(signatures[full] if parts - most > np.count_nonzero(~full) else signatures)
+    return np.concatenate(out) if out else shingles[:0]
 
 
 def _size_class(n: int) -> int:
