@@ -33,15 +33,23 @@ def build_session(master: str | None = None, app_name: str = "casework", **conf:
     return b.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether the driver runs all tasks itself, so that a local folder is enough."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    When the session names none (a laptop or a test), one is made under the local
-    temporary directory and given to the SparkContext; a cluster always names its own.
-    The setting itself cannot change at run time, so it is only read.
+    When a local session names none (a laptop or a test), one is made under the local
+    temporary directory and given to the SparkContext. On a cluster, whose executors could
+    not see such a folder, a missing setting raises. The setting itself cannot change at run
+    time, so it is only read.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not is_local(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="casework-checkpoints-")
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
@@ -80,8 +88,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 def materialize_at(df: DataFrame, path: str) -> tuple[DataFrame, str]:
     """Like `materialize`, writing to `path`; returns the re-read frame and the path."""
+    spark = df.sparkSession
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path), path
+    # Spark removes the shuffle files of finished steps only once the driver's JVM has
+    # collected their plans, which a mostly idle driver may put off until disks are full.
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path), path
 
 
 def discard(spark: SparkSession, path: str) -> None:
