@@ -180,12 +180,34 @@ def _join_leaves(percent: int):
     return run
 
 
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Link each row to the one before it if they have the same part. Rows come in the order
+    of their parts. The first and last rows also come out, with their part, as the rows of
+    one part may go on in the next task."""
+    last = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([last, batch[["part", "node"]].to_numpy(np.int64).T], axis=1)
+        if not last.size and len(batch):
+            yield pd.DataFrame({"a": rows[1, :1], "b": rows[1, :1], "part": rows[0, :1]})
+        linked = np.flatnonzero((rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1]))
+        yield pd.DataFrame({"a": rows[1, linked], "b": rows[1, linked + 1]}).assign(part=None)
+        last = rows[:, -1:]
+    if last.size:
+        yield pd.DataFrame({"a": last[1], "b": last[1], "part": last[0]})
+
+
 def _candidate_groups(described: DataFrame) -> DataFrame:
-    """Sets that agree on a part with another set, transitively → node, group."""
-    parts = described.select("node", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
-    shared = materialize(shared.select("part", "low"), "shared-parts")
-    links = parts.join(shared, "part").filter("node != low").select(F.col("node").alias("a"), F.col("low").alias("b"))
+    """Sets that agree on a part with another set, transitively → node, group.
+
+    Rows are dealt out by ranges of part, node and row, which also splits a part that a
+    third of all rows have.
+    """
+    parts = described.select(F.explode("parts").alias("part"), "node", F.hash("id").alias("row"))
+    dealt = parts.repartitionByRange("part", "node", "row").sortWithinPartitions("part", "node")
+    found = materialize(dealt.mapInPandas(_neighbours, "a bigint, b bigint, part bigint"), "shared-parts")
+    ends = found.filter("part IS NOT NULL").select("part", "a")  # two rows per task
+    across = ends.join(ends.groupBy("part").agg(F.min("a").alias("b")), "part").select("a", "b")
+    links = found.filter("part IS NULL").select("a", "b").unionByName(across)
     return linked_components(links).select("node", F.col("component").alias("group"))
 
 
