@@ -20,8 +20,8 @@ from casework.plans import prepare as P
 
 
 def days_to_bail_return(raw: DataFrame) -> DataFrame:
-    """Posted requests whose first case has both a posted and a returned date: per grouped
-    disposition, n, min_days, median_days (the lower median), mean_days (two decimals,
+    """Posted requests per grouped disposition (null where the first case has none): n, the
+    number with both a posted and a returned date n_returned, and over those min_days, median_days (the lower median), mean_days (two decimals,
     half to even) and max_days. Days are the date returned minus the date posted
     (negative when the dates are reversed)."""
     posted_on = parse_us_date(null_if_token("case1_date_posted"))
@@ -32,27 +32,28 @@ def days_to_bail_return(raw: DataFrame) -> DataFrame:
             rules.disposition_group(null_if_token("case1_bail_disposition")).alias("disposition"),
             F.datediff(returned_on, posted_on).alias("days"),
         )
-        .filter(F.col("disposition").isNotNull() & F.col("days").isNotNull())
     )
     hist = spans.groupBy("disposition", "days").agg(F.count(F.lit(1)).alias("w"))
     running = Window.partitionBy("disposition").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = hist.withColumn("n", F.sum("w").over(Window.partitionBy("disposition"))).withColumn(
-        "upto", F.sum("w").over(running)
+    known = F.when(F.col("days").isNotNull(), F.col("w")).otherwise(0)
+    ranked = hist.withColumn("n_returned", F.sum(known).over(Window.partitionBy("disposition"))).withColumn(
+        "upto", F.sum(known).over(running)
     )
     return ranked.groupBy("disposition").agg(
-        F.first("n").cast("bigint").alias("n"),
+        F.sum("w").cast("bigint").alias("n"),
+        F.first("n_returned").cast("bigint").alias("n_returned"),
         F.min("days").alias("min_days"),
-        F.min(F.when(F.col("upto") * 2 >= F.col("n"), F.col("days"))).alias("median_days"),
-        round_scaled(F.sum(F.col("w") * F.col("days")) / F.first("n"), 2).alias("mean_days"),
+        F.min(F.when(F.col("upto") * 2 >= F.col("n_returned"), F.col("days"))).alias("median_days"),
+        round_scaled(F.try_divide(F.sum(F.col("w") * F.col("days")), F.first("n_returned")), 2).alias("mean_days"),
         F.max("days").alias("max_days"),
     )
 
 
 def attorney_outcomes(prep: DataFrame) -> DataFrame:
-    """Closed posted cases per attorney name (exact text): n, successful and unsuccessful
+    """Closed posted cases per attorney name (exact text; null where none is named): n, successful and unsuccessful
     counts, and the successful share, unrounded."""
     return (
-        prep.filter(P.closed() & F.col("attorney_name").isNotNull())
+        prep.filter(P.closed())
         .groupBy("attorney_name")
         .agg(
             F.count(F.lit(1)).alias("n"),

@@ -53,16 +53,16 @@ def distinct_people(raw: DataFrame) -> DataFrame:
     )
 
 
-def distinct_people_approx(raw: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Per bail request status, a HyperLogLog++ estimate of distinct people.
+def distinct_people_approx(raw: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per bail request status, an estimate of distinct people from a HyperLogLog sketch.
 
-    With `relative_sd=0.005` the standard error is 0.5%, so the 2% error bound is
-    four standard errors; each sketch is about 64 KiB and merges map-side.
+    With 2 ** 16 registers the standard error is about 0.4%, so a 2% error bound is more
+    than four standard errors; each sketch is at most 64 KiB and merges map-side.
     """
     p = person_columns(raw).filter(F.col("bail_request_status").isNotNull())
     key = F.when(F.col("has_key"), F.xxhash64("first_key", "last_key", "date_of_birth"))
     return p.groupBy("bail_request_status").agg(
-        F.approx_count_distinct(key, rsd=relative_sd).cast("double").alias("n_people_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)), F.lit(0)).cast("double").alias("n_people_estimate")
     )
 
 

@@ -52,10 +52,10 @@ def slot_sum(df_cols: list[Column]) -> Column:
     return total.cast("decimal(21,2)")
 
 
-def slot_sum_columns() -> list[Column]:
+def slot_sum_columns(strict: bool = False) -> list[Column]:
     """The four slot sums over cleaned, parsed slot amounts."""
     return [
-        slot_sum([parse_amount(null_if_token(c)) for c in slot_columns(m)]).alias(f"{m}_summed")
+        slot_sum([parse_amount(null_if_token(c), strict=strict) for c in slot_columns(m)]).alias(f"{m}_summed")
         for m in SLOT_MONEY_MEASURES
     ]
 
@@ -85,7 +85,7 @@ def prepare(raw: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
     for c in WORKING_COLUMNS:
         v = null_if_token(c)
         if c in AMOUNT_COLUMNS:
-            v = parse_amount(v)
+            v = parse_amount(v, strict=strict)
         elif c == "date_of_birth":
             v = parse_us_date(v, strict=strict)
         cols[c] = v
@@ -100,7 +100,7 @@ def prepare(raw: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
     out["bail_status"] = merged_bail
     out["age"] = age_years(cols["date_of_birth"], as_of)
     select = [e.alias(n) for n, e in out.items()]
-    select += slot_sum_columns()
+    select += slot_sum_columns(strict)
     select += [
         rules.bail_request_status_of_raw(clean_request_status).alias("bail_request_status"),
         rules.case_status(merged_bail).alias("case_status"),

@@ -4,5 +4,5 @@ SELECT attorney_name, CAST(count(*) AS BIGINT) AS n,
        CAST(count(*) FILTER (WHERE outcome = 'Unsuccessful') AS BIGINT) AS n_unsuccessful,
        CAST(count(*) FILTER (WHERE outcome = 'Successful') AS DOUBLE) * 100 / count(*) AS success_pct
 FROM prepared
-WHERE request_status = 'Completed' AND case_status = 'Closed' AND attorney_name IS NOT NULL
+WHERE request_status = 'Completed' AND case_status = 'Closed'
 GROUP BY attorney_name

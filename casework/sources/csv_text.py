@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 
 from casework.schema import NULL_TOKENS
 
-# One record: quoted fields and unquoted runs, up to a line break or the end of the text.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)*+)(?:\r?\n|\z)'
+# Unquoted text up to a comma or line break; a quote or a lone \r inside it is text.
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# A field is quoted only if it starts with a quote. The quoted part may end with the text.
+_FIELD = rf'(?:"(?:[^"]++|"")*+(?:"|\z){_PLAIN}|(?!"){_PLAIN})'
+# One record, up to a line break or the end of the text.
+RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 # One field after its leading comma (a comma is put in front of every record, so no
-# match is ever empty): a quoted field or an unquoted run.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+# match is ever empty).
+FIELD_PATTERN = rf",({_FIELD})"
 
 
 def records(text: Column) -> Column:
@@ -37,8 +41,12 @@ def fields(record: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
+            f.startswith('"'),
+            # The quoted part with its doubled quotes undone, then any text after it.
+            F.concat(
+                F.replace(F.regexp_extract(f, r'(?s)^"((?:[^"]++|"")*+)', 1), F.lit('""'), F.lit('"')),
+                F.regexp_extract(f, r'(?s)^"(?:[^"]++|"")*+"?(.*)$', 1),
+            ),
         ).otherwise(f),
     )
 
@@ -53,7 +61,7 @@ def with_records(df: DataFrame, text_col: str) -> DataFrame:
     recs = records(F.col(text_col))
     return df.withColumn("_recs", recs).select(
         "*",
-        fields(F.element_at(F.col("_recs"), 1)).alias("header"),
+        F.coalesce(fields(F.try_element_at(F.col("_recs"), F.lit(1))), F.array().cast("array<string>")).alias("header"),
         F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("body"),
     ).drop("_recs")
 

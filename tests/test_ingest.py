@@ -108,3 +108,15 @@ def test_ingest_after_stop_between_records_and_log(spark, data_dir, scratch):
     got = spark.read.parquet(f"{target}/records")
     assert got.count() == ingest.csv_file_ingest(files).count()
     assert got.groupBy("file_id", "record_no").count().filter("count > 1").count() == 0
+
+
+def test_quotes_and_returns_inside_plain_fields_are_text(spark):
+    from casework.sources.csv_text import fields, with_records
+
+    # Made-up records: a quote and a lone carriage return inside unquoted fields.
+    text = 'id,note\n1,5 ft 10" tall\n2,a\rb\n3,"x, ""y""\nz"\n4,"open end'
+    rows = with_records(spark.createDataFrame([(text,), ("",)], "content string"), "content")
+    found = rows.select("header", F.transform("body", fields).alias("body")).collect()
+    assert found[0]["header"] == ["id", "note"]
+    assert found[0]["body"] == [["1", '5 ft 10" tall'], ["2", "a\rb"], ["3", 'x, "y"\nz'], ["4", "open end"]]
+    assert (found[1]["header"], found[1]["body"]) == ([], [])
