@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 # Tokens packed together: a partition leaves a few sequences part-filled, so it is large.
 PARTITION_TOKENS = 1 << 25
 # Words kept with their ids between documents; beyond this the cache starts afresh.
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 LONGEST_CACHED = 100
 
 
