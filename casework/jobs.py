@@ -1,5 +1,5 @@
 """Runnable jobs: each takes a session and the folder holding the Parquet tables
-(`bail_requests`, `request_updates`, `export_files`) and returns a lazy DataFrame.
+(`bail_requests`, `request_reexports`, `request_updates`, `export_files`) and returns a lazy DataFrame.
 
 These are the entry points a scheduler or notebook calls. They read whole tables
 and leave all planning to Spark; nothing is collected to the driver.
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from casework.plans import ingest, labels, money, people, profiling, refresh, reports, updates
+from casework.plans import charges, current, ingest, labels, money, people, profiling, refresh, reports, updates
 from casework.plans import prepare as P
 from casework.plans.prepare import prepare
 from casework.session import work_folder
@@ -20,6 +20,10 @@ from casework.streaming import streams
 EXPORT_AS_OF = "2025-01-01"
 # Default moment for the point-in-time request state.
 STATE_AS_OF = "2025-03-01 00:00:00"
+# Default day on which court reminders are drawn up.
+REMINDER_DAY = "2025-03-31"
+# The day after the last re-export; ages in the current dashboard are measured at this date.
+CURRENT_AS_OF = "2025-07-01"
 
 
 def _table_path(tables_dir: str, name: str) -> str:
@@ -330,3 +334,51 @@ def forfeit_amount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def court_date_status(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
     return money.court_date_status(bail_requests(spark, tables_dir), as_of)
+
+
+def csv_dashboard(spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of: str = EXPORT_AS_OF) -> DataFrame:
+    """Received CSV files in, the dashboard's reports out; rejected files are listed in `rejected_files`."""
+    out = output_dir or work_folder(spark, "csv_dashboard")
+    files = export_files(spark, tables_dir)
+    ingest.export_file_audit(files).filter("status = 'rejected'").write.mode("overwrite").parquet(f"{out}/rejected_files")
+    ingest.csv_file_ingest(files).write.mode("overwrite").parquet(f"{out}/records")
+    return refresh.dashboard_refresh(spark, spark.read.parquet(f"{out}/records"), out, as_of, totals=True)
+
+
+# The current state of the requests, from all exports.
+
+
+def _exports(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return bail_requests(spark, tables_dir), read_table(spark, tables_dir, "request_reexports"), request_updates(spark, tables_dir)
+
+
+def current_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the current request table to `output_dir` (default: a new work folder) and reads it back."""
+    path = current.write_current_requests(*_exports(spark, tables_dir), output_dir or work_folder(spark, "current_requests"))
+    return spark.read.parquet(path)
+
+
+def current_dashboard(spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of: str = CURRENT_AS_OF) -> DataFrame:
+    """Writes the current requests and the dashboard's reports over them."""
+    out = output_dir or work_folder(spark, "current_dashboard")
+    return refresh.dashboard_refresh(spark, current_requests(spark, tables_dir, out), out, as_of, totals=True)
+
+
+def court_reminders(spark: SparkSession, tables_dir: str, day: str = REMINDER_DAY) -> DataFrame:
+    return current.court_reminders(*_exports(spark, tables_dir), day)
+
+
+def open_bail_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current.open_bail_daily(*_exports(spark, tables_dir))
+
+
+def request_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current.request_change_log(*_exports(spark, tables_dir)[:2])
+
+
+def charge_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charges.charge_catalogue(bail_requests(spark, tables_dir))
+
+
+def shared_case_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charges.shared_case_numbers(bail_requests(spark, tables_dir))

@@ -24,12 +24,13 @@ from casework.sources.sink import report_sink
 # most a twofold saving on cohort reports, which already read only their columns.
 
 
-def dashboard_refresh(spark: SparkSession, raw: DataFrame, output_dir: str, as_of=None, fmt: str = "parquet") -> DataFrame:
+def dashboard_refresh(spark: SparkSession, raw: DataFrame, output_dir: str, as_of=None, fmt: str = "parquet", totals: bool = False) -> DataFrame:
     """Write `<output_dir>/prepared_requests`, `<output_dir>/export_quarantine` and
     `<output_dir>/reports/<name>` for the fifteen reports, replacing earlier output.
 
     Fails before writing anything if a required column is missing, naming every
-    missing one. Returns (report, n_rows) read back from what was written.
+    missing one. Returns (report, n_rows) read back from what was written; with `totals`
+    also the sums of each report's columns n and total_amount, null where it has none.
     """
     check_columns(raw)
     base = output_dir.rstrip("/")
@@ -44,8 +45,12 @@ def dashboard_refresh(spark: SparkSession, raw: DataFrame, output_dir: str, as_o
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
-    counts = [
-        reader.load(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows")
-        for name, path in written.items()
-    ]
+    counts = []
+    for name, path in written.items():
+        report = reader.load(path)
+        sums = [F.count(F.lit(1)).alias("n_rows")]
+        if totals:
+            for column, total, kind in (("n", "total_n", "bigint"), ("total_amount", "total_amount", "decimal(38,2)")):
+                sums.append(F.sum(column if column in report.columns else F.lit(None).cast(kind)).cast(kind).alias(total))
+        counts.append(report.agg(*sums).select(F.lit(name).alias("report"), "*"))
     return reduce(DataFrame.unionByName, counts)

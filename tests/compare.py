@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["bail_requests", "request_updates", "export_files"]
+TABLES = ["bail_requests", "request_reexports", "request_updates", "export_files"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
