@@ -34,17 +34,33 @@ def bail_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bail_requests")
 
 
-def prepared(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF, where: Column | None = None) -> DataFrame:
-    """The prepared request table; `where` is a raw-text cohort predicate applied at the scan."""
+def prepared(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = EXPORT_AS_OF,
+    where: Column | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """The prepared request table, or the `columns` of it that a report reads; `where` is a
+    raw-text cohort predicate applied at the scan."""
     raw = bail_requests(spark, tables_dir)
-    return prepare(raw if where is None else raw.filter(where), as_of)
+    return prepare(raw if where is None else raw.filter(where), as_of, columns=columns)
 
 
-# Per-row views.
+def _written(df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
+    """Write `df` to `<output_dir>/<name>`, replacing what an earlier run wrote there, and read it
+    back. Without `output_dir`, a new work folder takes it."""
+    path = f"{(output_dir or work_folder(df.sparkSession, name)).rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def export_typing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_export(bail_requests(spark, tables_dir))
+# Per-row views. Jobs with an `output_dir` write their table there; running them again on the same
+# folder replaces it, or goes on where the last run stopped.
+
+
+def export_typing(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _written(typed_export(bail_requests(spark, tables_dir)), "typed_export", output_dir)
 
 
 def request_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,91 +87,106 @@ def dv_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.dv_matches(bail_requests(spark, tables_dir))
 
 
-def prepared_requests(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return prepared(spark, tables_dir, as_of)
+def prepared_requests(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF, output_dir: str | None = None) -> DataFrame:
+    return _written(prepared(spark, tables_dir, as_of), "prepared_requests", output_dir)
 
 
 # Dashboard reports.
 
 
 def request_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.request_summary(prepared(spark, tables_dir))
+    return reports.request_summary(prepared(spark, tables_dir, columns=["request_status", "total_bail_amount"]))
 
 
 def request_summary_display(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.request_summary_display(prepared(spark, tables_dir))
+    return reports.request_summary_display(prepared(spark, tables_dir, columns=["request_status", "total_bail_amount"]))
 
 
 def bail_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bail_status_summary(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
+    columns = ["bail_status", "total_bail_amount", "bail_request_status", "case_status"]
+    return reports.bail_status_summary(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted(), columns=columns))
 
 
 def outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.outcome_summary(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
+    columns = ["total_bail_amount", "bail_request_status", "case_status", "disposition"]
+    return reports.outcome_summary(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed(), columns=columns))
 
 
 def charge_type_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.charge_type_all(prepared(spark, tables_dir))
+    return reports.charge_type_all(prepared(spark, tables_dir, columns=["highest_offense"]))
 
 
 def charge_type_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.charge_type_closed(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
+    columns = ["bail_request_status", "case_status", "highest_offense"]
+    return reports.charge_type_closed(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed(), columns=columns))
 
 
 def dv_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dv_rate(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
+    columns = ["case1_charges", "case2_charges", "case3_charges", "case4_charges", "bail_request_status", "case_status"]
+    return reports.dv_rate(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed(), columns=columns))
 
 
 def dv_dispositions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dv_dispositions(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
+    columns = ["total_bail_amount", "bail_request_status", "case_status", "disposition"]
+    return reports.dv_dispositions(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed(), columns=columns))
 
 
 def fta_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fta_rate(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
+    columns = ["bail_status", "total_bail_amount", "bail_request_status"]
+    return reports.fta_rate(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted(), columns=columns))
 
 
 def fta_roster(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.fta_roster(prepared(spark, tables_dir, as_of, where=P.raw_fta()))
+    columns = [*P.ROSTER_COLUMNS, "bail_request_status"]
+    return reports.fta_roster(prepared(spark, tables_dir, as_of, where=P.raw_fta(), columns=columns))
 
 
 def forfeit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.forfeit_rate(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
+    columns = ["request_status", "bail_status", "total_bail_amount", "bail_request_status", "case_status"]
+    return reports.forfeit_rate(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed(), columns=columns))
 
 
 def forfeit_roster(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.forfeit_roster(prepared(spark, tables_dir, as_of, where=P.raw_forfeit()))
+    columns = [*P.ROSTER_COLUMNS, "bail_request_status", "case_status"]
+    return reports.forfeit_roster(prepared(spark, tables_dir, as_of, where=P.raw_forfeit(), columns=columns))
 
 
 def age_density(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.age_density(prepared(spark, tables_dir, as_of, where=P.raw_demographic_cohorts()))
+    columns = ["age", "bail_request_status"]
+    return reports.age_density(prepared(spark, tables_dir, as_of, where=P.raw_demographic_cohorts(), columns=columns))
 
 
 def age_bandwidth(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.age_bandwidth(prepared(spark, tables_dir, as_of, where=P.raw_demographic_cohorts()))
+    columns = ["age", "bail_request_status"]
+    return reports.age_bandwidth(prepared(spark, tables_dir, as_of, where=P.raw_demographic_cohorts(), columns=columns))
 
 
 def age_histogram(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.age_histogram(prepared(spark, tables_dir, as_of))
+    return reports.age_histogram(prepared(spark, tables_dir, as_of, columns=["age", "bail_request_status"]))
 
 
 def age_stats(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.age_stats(prepared(spark, tables_dir, as_of))
+    return reports.age_stats(prepared(spark, tables_dir, as_of, columns=["age", "bail_request_status"]))
 
 
 def gender_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.gender_distribution(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_demographic_cohorts()))
+    columns = ["gender", "bail_request_status"]
+    return reports.gender_distribution(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_demographic_cohorts(), columns=columns))
 
 
 def race_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.race_distribution(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_demographic_cohorts()))
+    columns = ["race", "bail_request_status"]
+    return reports.race_distribution(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_demographic_cohorts(), columns=columns))
 
 
 def rate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.rate_statements(prepared(spark, tables_dir))
+    columns = ["request_status", "bail_status", "total_bail_amount", "case1_charges", "case2_charges", "case3_charges", "case4_charges", "bail_request_status", "case_status"]
+    return reports.rate_statements(prepared(spark, tables_dir, columns=columns))
 
 
 def cohort_sizes(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    return reports.cohort_sizes(prepared(spark, tables_dir, as_of))
+    columns = ["request_status", "bail_status", "age", "bail_request_status", "case_status"]
+    return reports.cohort_sizes(prepared(spark, tables_dir, as_of, columns=columns))
 
 
 # Data quality and breakdowns.
@@ -165,8 +196,9 @@ def value_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.value_frequencies(bail_requests(spark, tables_dir))
 
 
-def export_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.export_quarantine(bail_requests(spark, tables_dir))
+def export_quarantine(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """With the `output_dir` of `export_typing`, the quarantined cells lie beside the typed table."""
+    return _written(profiling.export_quarantine(bail_requests(spark, tables_dir)), "export_quarantine", output_dir)
 
 
 def money_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,23 +214,28 @@ def facility_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def money_flow_by_bail_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.money_flow_by_bail_status(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
+    columns = ["bail_status", "bail_amount_posted_summed", "amount_returned_summed", "bail_request_status"]
+    return profiling.money_flow_by_bail_status(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted(), columns=columns))
 
 
 def fta_rate_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.fta_rate_by_facility(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
+    columns = ["bail_status", "facility", "bail_request_status"]
+    return profiling.fta_rate_by_facility(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted(), columns=columns))
 
 
 def fta_rate_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.fta_rate_by_race(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted()))
+    columns = ["race", "bail_status", "bail_request_status"]
+    return profiling.fta_rate_by_race(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_posted(), columns=columns))
 
 
 def request_summary_by_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.request_summary_by_facility(prepared(spark, tables_dir))
+    columns = ["request_status", "total_bail_amount", "facility"]
+    return profiling.request_summary_by_facility(prepared(spark, tables_dir, columns=columns))
 
 
 def monthly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.monthly_requests(prepared(spark, tables_dir))
+    columns = ["created_at", "total_bail_amount", "bail_request_status"]
+    return profiling.monthly_requests(prepared(spark, tables_dir, columns=columns))
 
 
 def open_cases_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,11 +243,13 @@ def open_cases_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outcome_by_charge_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.outcome_by_charge_type(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
+    columns = ["bail_request_status", "case_status", "outcome", "highest_offense"]
+    return profiling.outcome_by_charge_type(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed(), columns=columns))
 
 
 def outcome_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.outcome_by_race(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
+    columns = ["race", "bail_request_status", "case_status", "outcome"]
+    return profiling.outcome_by_race(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed(), columns=columns))
 
 
 # People.
@@ -243,12 +282,17 @@ def request_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "request_updates")
 
 
-def request_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return updates.request_upsert(bail_requests(spark, tables_dir), request_updates(spark, tables_dir))
+def request_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Also sets aside, in `unknown_updates`, the updates of requests that the base export lacks."""
+    out = output_dir or work_folder(spark, "request_upsert")
+    _written(orphan_updates(spark, tables_dir), "unknown_updates", out)
+    merged = updates.request_upsert(bail_requests(spark, tables_dir), request_updates(spark, tables_dir))
+    return _written(merged, "merged_requests", out)
 
 
-def request_state_as_of(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_OF) -> DataFrame:
-    return updates.request_state_as_of(bail_requests(spark, tables_dir), request_updates(spark, tables_dir), as_of)
+def request_state_as_of(spark: SparkSession, tables_dir: str, as_of: str = STATE_AS_OF, output_dir: str | None = None) -> DataFrame:
+    state = updates.request_state_as_of(bail_requests(spark, tables_dir), request_updates(spark, tables_dir), as_of)
+    return _written(state, "request_state", output_dir)
 
 
 def orphan_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +305,7 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_summary_after_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = updates.current_requests(bail_requests(spark, tables_dir), request_updates(spark, tables_dir))
-    return reports.request_summary(prepare(current, EXPORT_AS_OF))
+    return reports.request_summary(prepare(current, EXPORT_AS_OF, columns=["request_status", "total_bail_amount"]))
 
 
 # Received CSV export files.
@@ -271,8 +315,11 @@ def export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_files")
 
 
-def csv_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.csv_file_ingest(export_files(spark, tables_dir))
+def csv_file_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Appends the records of files not ingested before and logs every file, rejected ones included."""
+    target = output_dir or work_folder(spark, "csv_file_ingest")
+    ingest.ingest_new_files(spark, export_files(spark, tables_dir), target)
+    return ingest.ingested_records(spark, target)
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,36 +331,37 @@ def all_sources_request_summary(spark: SparkSession, tables_dir: str) -> DataFra
 
     base = bail_requests(spark, tables_dir).select(*REQUIRED_COLUMNS)
     received = ingest.csv_file_ingest(export_files(spark, tables_dir)).select(*REQUIRED_COLUMNS)
-    s = reports.request_summary(prepare(base.unionByName(received), EXPORT_AS_OF))
+    columns = ["request_status", "total_bail_amount"]
+    s = reports.request_summary(prepare(base.unionByName(received), EXPORT_AS_OF, columns=columns))
     return s.select("request_status", "n", "pct", "total_amount", "position")
 
 
-# Streaming jobs, run over everything available and stopped; state and output live
-# in a fresh folder under the session's shared checkpoint folder.
+# Streaming jobs, run over everything available and stopped. State and output live in `output_dir`,
+# from which the next run goes on; without one, in a new work folder.
 
 
-def request_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = work_folder(spark, "request_summary_stream")
+def request_summary_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    run = output_dir or work_folder(spark, "request_summary_stream")
     streams.request_summary_stream(spark, _table_path(tables_dir, "bail_requests"), f"{run}/checkpoint", f"{run}/out")
     return spark.read.parquet(f"{run}/out")
 
 
-def latest_request_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = work_folder(spark, "latest_request_state_stream")
+def latest_request_state_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    run = output_dir or work_folder(spark, "latest_request_state_stream")
     streams.latest_request_state_stream(
         spark, _table_path(tables_dir, "request_updates"), f"{run}/checkpoint", f"{run}/changes"
     )
-    return streams.read_latest_state(spark, f"{run}/changes")
+    return _written(streams.read_latest_state(spark, f"{run}/changes"), "request_state", run)
 
 
-def csv_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = work_folder(spark, "csv_file_stream_ingest")
+def csv_file_stream_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    run = output_dir or work_folder(spark, "csv_file_stream_ingest")
     streams.csv_file_stream_ingest(spark, _table_path(tables_dir, "export_files"), f"{run}/checkpoint", f"{run}/target")
-    return spark.read.parquet(f"{run}/target/records")
+    return ingest.ingested_records(spark, f"{run}/target")
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
-    run = work_folder(spark, "dashboard_refresh")
+def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF, output_dir: str | None = None) -> DataFrame:
+    run = output_dir or work_folder(spark, "dashboard_refresh")
     return refresh.dashboard_refresh(spark, bail_requests(spark, tables_dir), run, as_of)
 
 
@@ -325,7 +373,8 @@ def days_to_bail_return(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attorney_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return money.attorney_outcomes(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed()))
+    columns = ["attorney_name", "bail_request_status", "case_status", "outcome"]
+    return money.attorney_outcomes(prepared(spark, tables_dir, EXPORT_AS_OF, where=P.raw_closed(), columns=columns))
 
 
 def forfeit_amount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,3 +148,20 @@ def ingest_new_files(spark: SparkSession, files: DataFrame, target_dir: str) ->
     counts = {r["status"]: r["n"] for r in meta.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     discard(spark, meta_path)
     return counts
+
+
+def ingested_records(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The records that `ingest_new_files` wrote, each under the file it counts for.
+
+    Of files with the same name and content, the one received first counts. If it arrived in a
+    later run than a copy of it, the copy's records, which are the same, take its id here.
+    """
+    records = spark.read.parquet(f"{target_dir.rstrip('/')}/records")
+    log = spark.read.parquet(f"{target_dir.rstrip('/')}/file_log")
+    files = log.groupBy("file_name", "content_sha256").agg(
+        F.min(F.struct("received_at", "file_id")).alias("first"),
+        F.min(F.when(F.col("status") == "accepted", F.col("file_id"))).alias("written"),
+    )
+    late = files.filter("first.file_id != written").select(F.col("written").alias("file_id"), F.col("first.file_id").alias("counts_for"))
+    named = records.join(late, "file_id", "left").withColumn("file_id", F.coalesce("counts_for", "file_id"))
+    return named.select(*records.columns)

@@ -7,6 +7,9 @@ cohort predicates below; Spark prunes the columns each report does not use.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +55,13 @@ def slot_sum(df_cols: list[Column]) -> Column:
     return total.cast("decimal(21,2)")
 
 
+def _slot_sum_of(measure: str, strict: bool = False) -> Column:
+    return slot_sum([parse_amount(null_if_token(c), strict=strict) for c in slot_columns(measure)])
+
+
 def slot_sum_columns(strict: bool = False) -> list[Column]:
     """The four slot sums over cleaned, parsed slot amounts."""
-    return [
-        slot_sum([parse_amount(null_if_token(c), strict=strict) for c in slot_columns(m)]).alias(f"{m}_summed")
-        for m in SLOT_MONEY_MEASURES
-    ]
+    return [_slot_sum_of(m, strict).alias(f"{m}_summed") for m in SLOT_MONEY_MEASURES]
 
 
 def working_projection(df: DataFrame) -> DataFrame:
@@ -71,7 +75,14 @@ def roster_projection(df: DataFrame) -> DataFrame:
     return df.select(*ROSTER_COLUMNS)
 
 
-def prepare(raw: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
+def _working_column(name: str, strict: bool) -> Column:
+    cleaned = null_if_token(name)
+    if name in AMOUNT_COLUMNS:
+        return parse_amount(cleaned, strict=strict)
+    return parse_us_date(cleaned, strict=strict) if name == "date_of_birth" else cleaned
+
+
+def prepare(raw: DataFrame, as_of=None, strict: bool = False, columns: list[str] | None = None) -> DataFrame:
     """The prepared request table.
 
     Columns: the 40 working columns (amounts decimal, birth date a date, other text
@@ -79,36 +90,29 @@ def prepare(raw: DataFrame, as_of=None, strict: bool = False) -> DataFrame:
     request and bail status merged), `age` at `as_of`, the four slot sums, and the
     labels bail_request_status, case_status, outcome, disposition, highest_offense.
     One row per export row; nothing is deduplicated.
+
+    With `columns`, only those are built: Spark would drop the others anyway, but planning
+    them takes longer than many reports do.
     """
     check_columns(raw)
-    cols: dict[str, Column] = {}
-    for c in WORKING_COLUMNS:
-        v = null_if_token(c)
-        if c in AMOUNT_COLUMNS:
-            v = parse_amount(v, strict=strict)
-        elif c == "date_of_birth":
-            v = parse_us_date(v, strict=strict)
-        cols[c] = v
-    clean_request_status = cols["request_status"]
-    clean_bail_status = cols["bail_status"]
-    merged_request = rules.request_status_merge(clean_request_status)
-    merged_bail = rules.bail_status_merge(clean_bail_status)
-    out = dict(cols)
-    out["gender"] = rules.gender_bucket(cols["gender"])
-    out["race"] = rules.race_bucket(cols["race"])
-    out["request_status"] = merged_request
-    out["bail_status"] = merged_bail
-    out["age"] = age_years(cols["date_of_birth"], as_of)
-    select = [e.alias(n) for n, e in out.items()]
-    select += slot_sum_columns(strict)
-    select += [
-        rules.bail_request_status_of_raw(clean_request_status).alias("bail_request_status"),
-        rules.case_status(merged_bail).alias("case_status"),
-        rules.case_outcome(cols["case1_bail_disposition"]).alias("outcome"),
-        rules.disposition_group(cols["case1_bail_disposition"]).alias("disposition"),
-        rules.highest_offense([cols[c] for c in slot_columns("charge_type")]).alias("highest_offense"),
-    ]
-    return raw.select(*select)
+    clean = null_if_token
+    build: dict[str, Callable[[], Column]] = {c: partial(_working_column, c, strict) for c in WORKING_COLUMNS}
+    build |= {
+        "gender": lambda: rules.gender_bucket(clean("gender")),
+        "race": lambda: rules.race_bucket(clean("race")),
+        "request_status": lambda: rules.request_status_merge(clean("request_status")),
+        "bail_status": lambda: rules.bail_status_merge(clean("bail_status")),
+        "age": lambda: age_years(_working_column("date_of_birth", strict), as_of),
+    }
+    build |= {f"{m}_summed": partial(_slot_sum_of, m, strict) for m in SLOT_MONEY_MEASURES}
+    build |= {
+        "bail_request_status": lambda: rules.bail_request_status_of_raw(clean("request_status")),
+        "case_status": lambda: rules.case_status(rules.bail_status_merge(clean("bail_status"))),
+        "outcome": lambda: rules.case_outcome(clean("case1_bail_disposition")),
+        "disposition": lambda: rules.disposition_group(clean("case1_bail_disposition")),
+        "highest_offense": lambda: rules.highest_offense([clean(c) for c in slot_columns("charge_type")]),
+    }
+    return raw.select(*[build[c]().alias(c) for c in (build if columns is None else columns)])
 
 
 # Cohorts of the prepared table.

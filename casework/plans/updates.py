@@ -5,8 +5,9 @@ leads with `exported_at`: an aggregate that combines map-side, so repeated rows
 requests with very many re-exports cost one row per map task before the shuffle.
 It is then joined to the base export on document_id as a many-to-one equi-join that
 Spark plans as a sort-merge (or, when adaptive execution measures it small, a
-broadcast) join; a hot document_id on the base side is split by adaptive skew-join
-handling because the update side holds exactly one row per id.
+broadcast) join. The joins also compare a hash of the id: an aggregate is already dealt out
+by id, and only a second key makes Spark deal out both sides anew, which adaptive execution
+needs to split a hot id.
 """
 
 from __future__ import annotations
@@ -57,10 +58,11 @@ def _apply(base: DataFrame, latest: DataFrame, ts_alias: str) -> DataFrame:
     )
     lat = latest.select(
         "document_id",
+        F.hash("document_id").alias("_hash"),
         F.col("exported_at").alias("_ts"),
         *[F.col(c).alias(f"_u_{c}") for c in UPDATE_FIELDS],
     )
-    joined = b.join(lat, "document_id", "left")
+    joined = b.withColumn("_hash", F.hash("document_id")).join(lat, ["document_id", "_hash"], "left")
     has_update = F.col("_ts").isNotNull()
     return joined.select(
         "document_id",
@@ -87,21 +89,23 @@ def orphan_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
         .dropDuplicates(["document_id", "exported_at"])
     )
     # Distinct ids first: combined map-side, so an id repeated on many base rows
-    # becomes one row, and the anti join reuses the same hash partitioning.
-    known = base.select(null_if_token("document_id").alias("document_id")).distinct()
-    return u.join(known, "document_id", "left_anti")
+    # becomes one row.
+    known = base.select(null_if_token("document_id").alias("document_id")).distinct().withColumn("_hash", F.hash("document_id"))
+    return u.withColumn("_hash", F.hash("document_id")).join(known, ["document_id", "_hash"], "left_anti").drop("_hash")
 
 
 def current_requests(base: DataFrame, updates: DataFrame) -> DataFrame:
     """The full base export with request_status and total_bail_amount replaced by the latest re-export's."""
     latest = latest_updates(updates, fields=["request_status", "total_bail_amount"]).select(
         "document_id",
+        F.hash("document_id").alias("_hash"),
         F.col("exported_at").alias("_ts"),
         F.col("request_status").alias("_u_request_status"),
         F.col("total_bail_amount").alias("_u_total_bail_amount"),
     )
     b = base.withColumn("_doc", null_if_token("document_id"))
-    joined = b.join(latest, b["_doc"] == latest["document_id"], "left").drop(latest["document_id"])
+    same = (b["_doc"] == latest["document_id"]) & (F.hash(b["_doc"]) == latest["_hash"])
+    joined = b.join(latest, same, "left").drop(latest["document_id"])
     has_update = F.col("_ts").isNotNull()
     out = joined.withColumn(
         "request_status", F.when(has_update, F.col("_u_request_status")).otherwise(F.col("request_status"))

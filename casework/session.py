@@ -102,3 +102,22 @@ def discard(spark: SparkSession, path: str) -> None:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(p, True)
+
+
+class WorkTables:
+    """Tables that a job writes between its steps, each deleted once no later step reads it.
+
+    Like `materialize`, this cuts lineage and survives lost executors, but large tables don't
+    stay on disk until the job ends.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = work_folder(spark, job)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize_at(df, f"{self.folder}/{name}")[0]
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            discard(self.spark, f"{self.folder}/{name}")
