@@ -2,9 +2,12 @@
 
 The join finds every pair of documents whose shingle sets overlap enough, in three steps:
 
-1. *Candidate groups.* Two sets within the threshold differ in few shingles. Dealing the
-   shingles of each set into one more part than they may differ by leaves at least one
-   part equal, so documents are grouped when any part agrees. This loses no pair.
+1. *Candidate groups.* Documents are grouped when any of their signatures agrees. From a
+   threshold of `EXACT_PERCENT` on, two similar sets differ in few shingles: dealing each set
+   into one more part than they may differ by leaves at least one part equal, which loses no
+   pair. Below, such parts get so small that one shared passage would group unrelated
+   documents, so the signatures are MinHash bands: they miss fewer than one in a million of
+   the pairs right at the threshold, and far fewer above it.
 2. *Leaves.* The sets of a group are dealt into leaf nodes of bounded size, by ranges of
    set size; small groups share a leaf. Only leaves whose size ranges can hold a pair meet.
 3. *Signature trees.* Within each pair of leaves, a tree of nodes with OR-combined token
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from casework.llm.words import mix, shingle_set
 from casework.operators.graph import linked_components
-from casework.session import materialize
+from casework.session import WorkTables
 
 # Shingles in one leaf: 8 bytes each, so a task holds a few MB besides its longest texts.
 LEAF_SHINGLES = 1 << 18
@@ -36,6 +39,28 @@ LEAF_SHINGLES = 1 << 18
 CLASS_RATIO = 1.2
 # 64-bit words of a node's bitmap.
 BITMAP_WORDS = 64
+# Lowest threshold for candidate signatures by parts.
+EXACT_PERCENT = 90
+# MinHash bands of a set. Each agrees for at least a quarter of the pairs at the threshold.
+BANDS = 50
+# Hashes of shingles under different functions that are held at once.
+HASHED = 1 << 18
+
+
+def _band_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """One hash per MinHash band of the set; none for an empty set."""
+    if not len(shingles):
+        return shingles
+    rows = max(1, int(math.log(0.25) / math.log(percent / 100)))
+    factors = mix(np.arange(1, BANDS * rows + 1, dtype=np.uint64)) | np.uint64(1)
+    minima = np.full(len(factors), np.iinfo(np.uint64).max)
+    for at in range(0, len(shingles), HASHED // len(factors)):
+        some = shingles[at : at + HASHED // len(factors)]
+        np.minimum(minima, (factors[:, None] * some).min(axis=1), out=minima)
+    out = np.arange(BANDS, dtype=np.uint64)
+    for row in minima.reshape(BANDS, rows).T:
+        out = mix(out ^ row)
+    return out
 
 
 def _part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
@@ -76,13 +101,15 @@ def _size_class(n: int) -> int:
 
 
 def _describe(width: int, percent: int):
+    signatures = _part_signatures if percent >= EXACT_PERCENT else _band_signatures
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 s = shingle_set(text, width)
                 key = xxhash.xxh3_128(s.tobytes())
-                rows.append((len(s), key.digest(), key.intdigest() % (1 << 63), _part_signatures(s, percent).view(np.int64)))
+                rows.append((len(s), key.digest(), key.intdigest() % (1 << 63), signatures(s, percent).view(np.int64)))
             made = pd.DataFrame(rows, columns=["n", "set_key", "node", "parts"], index=batch.index)
             yield pd.concat([batch[["id", "text_key"]], made], axis=1)
 
@@ -196,7 +223,7 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": last[1], "b": last[1], "part": last[0]})
 
 
-def _candidate_groups(described: DataFrame) -> DataFrame:
+def _candidate_groups(described: DataFrame, work: WorkTables) -> DataFrame:
     """Sets that agree on a part with another set, transitively → node, group.
 
     Rows are dealt out by ranges of part, node and row, which also splits a part that a
@@ -204,14 +231,14 @@ def _candidate_groups(described: DataFrame) -> DataFrame:
     """
     parts = described.select(F.explode("parts").alias("part"), "node", F.hash("id").alias("row"))
     dealt = parts.repartitionByRange("part", "node", "row").sortWithinPartitions("part", "node")
-    found = materialize(dealt.mapInPandas(_neighbours, "a bigint, b bigint, part bigint"), "shared-parts")
+    found = work.write(dealt.mapInPandas(_neighbours, "a bigint, b bigint, part bigint"), "shared-parts")
     ends = found.filter("part IS NOT NULL").select("part", "a")  # two rows per task
     across = ends.join(ends.groupBy("part").agg(F.min("a").alias("b")), "part").select("a", "b")
     links = found.filter("part IS NULL").select("a", "b").unionByName(across)
     return linked_components(links).select("node", F.col("component").alias("group"))
 
 
-def _leaves(members: DataFrame, percent: int) -> DataFrame:
+def _leaves(members: DataFrame, work: WorkTables, percent: int) -> DataFrame:
     """Deal the sets of each group into leaves → members with `leaf` and `meets`.
 
     A group that fits one leaf shares a bundle with others. The sets of a larger one go to
@@ -229,7 +256,7 @@ def _leaves(members: DataFrame, percent: int) -> DataFrame:
     )
     after = slots.select("group", (F.col("band") - 1).alias("band"), F.col("slots").alias("next_slots"))
     before = slots.select("group", (F.col("band") + 1).alias("band"), F.col("slots").alias("last_slots"))
-    plan = materialize(slots.join(after, ["group", "band"], "left").join(before, ["group", "band"], "left"), "leaves")
+    plan = work.write(slots.join(after, ["group", "band"], "left").join(before, ["group", "band"], "left"), "leaves")
     slot = F.pmod(F.xxhash64("set_key"), F.col("slots"))
 
     def others(count: str):
@@ -265,11 +292,14 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     keyed = rows.withColumn("text_key", F.md5("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    described = materialize(
+    work = WorkTables(docs.sparkSession, "near-duplicates")
+    described = work.write(
         keyed.mapInPandas(_describe(width, percent), f"id {kind}, text_key string, n bigint, set_key binary, node bigint, parts array<bigint>"),
         "shingles",
     )
-    groups = materialize(_candidate_groups(described), "candidates")
+    groups = work.write(_candidate_groups(described, work), "candidates")
+    described = work.write(described.drop("parts"), "sets")
+    work.drop("shingles", "shared-parts")
     members = (
         described.filter("n > 0")
         .groupBy("node", "set_key", "n")
@@ -277,7 +307,7 @@ def near_duplicates(
         .join(groups, "node")
         .select("group", "set_key", "n", "first.*")
     )
-    members = materialize(_leaves(members, percent), "members")
+    members = work.write(_leaves(members, work, percent), "members")
     same_row = keyed["id"].eqNullSafe(members["id"]) & (keyed["text_key"] == members["text_key"])
     texts = keyed.join(members, same_row).select("group", "set_key", "n", "meets", "text").dropDuplicates(["set_key"])
     sets = texts.mapInPandas(_sets(width), "group bigint, set_key binary, n bigint, meets array<string>, shingles array<bigint>")
@@ -287,12 +317,12 @@ def near_duplicates(
         .groupBy("meet")
         .applyInPandas(_join_leaves(percent), "a binary, b binary")
     )
-    linked = materialize(linked_components(materialize(links, "set-links")), "linked-sets")
+    linked = work.write(linked_components(work.write(links, "set-links")), "linked-sets")
     slim = described.select("id", "n", "set_key")
     classes = slim.filter("n > 0").join(linked, slim["set_key"] == linked["node"], "left").select(
         "id", "set_key", F.coalesce("component", "set_key").alias("class")
     )
-    smallest = materialize(classes.groupBy("class").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("rows")), "classes")
+    smallest = work.write(classes.groupBy("class").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("rows")), "classes")
     of_class = smallest.filter("rows > 1")
     return (
         slim.join(linked, slim["set_key"] == linked["node"], "left")
@@ -307,5 +337,5 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     smallest id. Documents without words stay. Rows that repeat an id stay or go together,
     and a row without an id stays."""
     found = near_duplicates(docs, width, percent, id_col, text_col)
-    gone = materialize(found.filter(F.col("component_id") != F.col(id_col)).select(id_col).distinct(), "near-copies")
+    gone = WorkTables(docs.sparkSession, "near-copies").write(found.filter(F.col("component_id") != F.col(id_col)).select(id_col).distinct(), "ids")
     return docs.join(gone, id_col, "left_anti").select(*docs.columns)
