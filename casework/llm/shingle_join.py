@@ -1,6 +1,6 @@
-"""Near-duplicate documents: an exact Jaccard join of word-shingle sets over signature trees.
+"""Near-duplicate documents: a Jaccard join of word-shingle sets over signature trees.
 
-The join finds every pair of documents whose shingle sets overlap enough, in three steps:
+The join finds documents whose shingle sets overlap enough, in three steps:
 
 1. *Candidate groups.* Documents are grouped when any of their signatures agrees. From a
    threshold of `EXACT_PERCENT` on, two similar sets differ in few shingles: dealing each set
