@@ -97,6 +97,14 @@ def test_line_dedup_keeps_the_first_of_near_equal_lines(spark):
     assert {r.doc_id: r.text for r in drop_duplicate_lines(docs).collect()} == {1: f"{line}\n{other}", 2: "Short.\nShort.", 4: prose(7, 40)}
 
 
+def test_line_dedup_finds_near_copies_among_lines_with_a_shared_opening(spark):
+    opening = prose(8, 78)[:-1]
+    lines = [f"{opening} {prose(100 + i, 12)}" for i in range(300)]
+    copies = [" ".join([*x.split()[:-3], "xx", *x.split()[-2:]]) for x in lines]
+    docs = documents(spark, [(i, x, "a") for i, x in enumerate(lines + copies)])
+    assert {r.doc_id for r in mark_duplicate_lines(docs).collect() if r.dropped} == set(range(300, 600))
+
+
 def test_mixing_reaches_the_target_rates_and_repeats_itself(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"))
     rates = spark.createDataFrame([("a", 3.0), ("b", 0.5)], "source string, rate double")
