@@ -1,9 +1,9 @@
 """Main text of web pages, found by removing what a site repeats on its pages.
 
-1. Every element outside the article is hashed with all it holds, and the hashes are
-   counted per host and place in the page.
-2. A place whose content mostly recurs on other pages of the host is part of the site's
-   template and is deleted from all its pages, also where its content is new.
+1. Every block outside the article is hashed with all it holds, and the hashes are counted
+   per host.
+2. A block that recurs on other pages of the host is part of the site's template and is
+   deleted. On a page with a marked article nothing else is kept anyway.
 3. Elements whose name or class says that they hold menus, adverts, forms and the like go
    as well, as a host with few pages shows too little of its template.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from casework.session import materialize
 
-# A subtree recurs if at least this many pages of a host have it in the same place.
+# A subtree recurs if at least this many different pages of a host have it.
 RECURRING_PAGES = 5
 
 TOKEN = re.compile(
@@ -53,11 +53,11 @@ MAIN = frozenset(["article", "main"])
 
 @dataclass
 class Element:
-    """An element of a page: its place, texts and elements in order, and whether it is main
-    or aside by its own tag."""
+    """An element of a page with its texts and elements in order, and whether it is main text
+    or aside from it."""
 
     name: str
-    place: str
+    parent: Element | None = None
     main: bool = False
     aside: bool = False
     parts: list = field(default_factory=list)
@@ -66,7 +66,7 @@ class Element:
 def parse(page: str | None) -> Element:
     """The tree of a page; elements left open end with their parent, or with the page."""
     page = page or ""
-    root = Element("", "")
+    root = Element("")
     stack, at = [root], 0
     for m in TOKEN.finditer(page):
         if m.start() > at:
@@ -97,8 +97,7 @@ def parse(page: str | None) -> Element:
 def _element(name: str, attributes: str, parent: Element) -> Element:
     words = re.split(r"[^a-z]+", " ".join("".join(x) for x in NAMED.findall(attributes)).lower()) if attributes else []
     aside = name in ASIDE or not ASIDE_WORDS.isdisjoint(words) or (name == "header" and not parent.main)
-    place = f"{parent.place}/{name}" + "".join(f".{w}" for w in words if w)
-    return Element(name, place, not aside and (name in MAIN or "main" in words or parent.main), aside or parent.aside)
+    return Element(name, parent, not aside and (name in MAIN or "main" in words or parent.main), aside or parent.aside)
 
 
 def _walk(element: Element) -> Iterator[Element]:
@@ -109,27 +108,41 @@ def _walk(element: Element) -> Iterator[Element]:
         waiting += [p for p in reversed(element.parts) if isinstance(p, Element)]
 
 
-def subtree_hashes(root: Element) -> list[tuple[str, int]]:
-    """Place and hash of every element that neither is, holds nor is inside the article."""
-    elements = list(_walk(root))
+def _hashes_of(elements: list[Element]) -> dict[int, int]:
+    """Hash of each element's name and all it holds, by the element's `id()`."""
     hashes: dict[int, int] = {}
-    holds_main = set()
     for e in reversed(elements):  # children come after their parents
         inside = [hashes[id(p)] if isinstance(p, Element) else " ".join((p or "").split()) for p in e.parts]
         hashes[id(e)] = xxhash.xxh3_64_intdigest(f"{e.name}{inside}".encode("utf-8", "surrogatepass")) >> 1
-        if e.main or any(id(p) in holds_main for p in e.parts if isinstance(p, Element)):
-            holds_main.add(id(e))
-    return [(e.place, hashes[id(e)]) for e in elements[1:] if id(e) not in holds_main]
+    return hashes
+
 
+def subtree_hashes(root: Element) -> tuple[int, bool, set[int]]:
+    """Hash of the page, whether it has a marked article, and the hashes of the blocks that
+    may belong to a template: all that neither are, hold nor are inside the article.
 
-def main_text(root: Element, template: frozenset[str] = frozenset()) -> str:
+    An element inside a line of text stays or goes with its block.
+    """
+    elements = list(_walk(root))
+    hashes = _hashes_of(elements)
+    holds_main = set()
+    for e in reversed(elements):
+        if e.main or id(e) in holds_main:
+            holds_main |= {id(e), id(e.parent)}
+    blocks = {hashes[id(e)] for e in elements[1:] if not (e.aside or id(e) in holds_main or e.name in INLINE or e.name in ("html", "body"))}
+    return hashes[id(root)], bool(holds_main), blocks
+
+
+def main_text(root: Element, repeated: frozenset[int] = frozenset()) -> str:
     """Text of the article, or of the whole page if no element is marked as one, without
-    elements that are aside or stand in places of the template.
+    elements that are aside and blocks whose hash is in `repeated`.
 
     Character references are decoded, white space becomes single spaces, and blocks are
     joined in page order by one space.
     """
-    has_main = any(e.main for e in _walk(root))
+    elements = list(_walk(root))
+    has_main = any(e.main for e in elements)
+    hashes = _hashes_of(elements) if repeated and not has_main else {}
     out: list[str] = []
     waiting: list = [root]
     while waiting:
@@ -138,7 +151,7 @@ def main_text(root: Element, template: frozenset[str] = frozenset()) -> str:
             out.append(" ")
         elif isinstance(part, str):
             out.append(html.unescape(part))
-        elif not part.aside and (part.main or part.place not in template):
+        elif not part.aside and (part.name in INLINE or hashes.get(id(part)) not in repeated):
             inside = [p for p in part.parts if isinstance(p, Element) or part.main or not has_main]
             end = [] if part.name in INLINE else [None]
             waiting += [*end, *reversed(inside), *end]
@@ -147,28 +160,32 @@ def main_text(root: Element, template: frozenset[str] = frozenset()) -> str:
 
 def _hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [(host, place, h) for host, page in zip(batch["host"], batch["html"], strict=True) for place, h in set(subtree_hashes(parse(page)))]
-        yield pd.DataFrame(rows, columns=["host", "place", "subtree"])
+        rows = []
+        for host, page, text in zip(batch["host"], batch["page"], batch["html"], strict=True):
+            content, marked, blocks = subtree_hashes(parse(text))
+            rows += [(host, page, content, marked, block) for block in blocks]
+        yield pd.DataFrame(rows, columns=["host", "page", "content", "marked", "subtree"])
 
 
-def template_places(pages: DataFrame, min_pages: int = RECURRING_PAGES) -> DataFrame:
-    """Places of each host that its template fills → host, places.
+def repeated_subtrees(pages: DataFrame, min_pages: int = RECURRING_PAGES) -> DataFrame:
+    """What each page without a marked article shares with others of its host → host, page,
+    repeated (hashes of blocks).
 
-    `pages` holds host and html. A place is the path of element names and classes from the
-    top. It belongs to the template if most of the subtrees found there, counted by page,
-    are on at least `min_pages` pages.
+    `pages` holds host, html and `page`, a hash of html. A block is repeated if at least
+    `min_pages` pages of different content have it; copies of a whole page count once.
     """
-    counted = pages.mapInPandas(_hashes, "host string, place string, subtree bigint").groupBy("host", "place", "subtree").count()
-    recurring = F.sum(F.when(F.col("count") >= min_pages, F.col("count")).otherwise(0))
-    places = counted.groupBy("host", "place").agg(recurring.alias("recurring"), F.sum("count").alias("all"))
-    return places.filter(2 * F.col("recurring") > F.col("all")).groupBy("host").agg(F.collect_list("place").alias("places"))
+    schema = "host string, page bigint, content bigint, marked boolean, subtree bigint"
+    found = materialize(pages.mapInPandas(_hashes, schema), "page-blocks")
+    counted = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count()
+    template = counted.filter(F.col("count") >= min_pages).select("host", "subtree")
+    own = found.filter("NOT marked").select("host", "page", "subtree").join(template, ["host", "subtree"])
+    return own.groupBy("host", "page").agg(F.collect_set("subtree").alias("repeated"))
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        none: list[str] = []
-        texts = [main_text(parse(page), frozenset(none if places is None else places)) for page, places in zip(batch["html"], batch["places"], strict=True)]
-        yield batch.drop(columns=["html", "places"]).assign(text=texts)
+        texts = [main_text(parse(page), frozenset(() if hashes is None else hashes)) for page, hashes in zip(batch["html"], batch["repeated"], strict=True)]
+        yield batch.drop(columns=["html", "repeated"]).assign(text=texts)
 
 
 def extract_main_text(
@@ -177,12 +194,12 @@ def extract_main_text(
     """The main text of every page → id, url, `text`, `n_chars`, one row per input row.
 
     A null page is empty and has the text ''. Pages without a host in their url share one
-    nameless host. Other columns are not read or returned. Pages are joined to the few places
-    of their host's template; a host with a third of all pages is one row on that side.
+    nameless host. Other columns are not read or returned.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][^:/]*://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), F.col(html_col).alias("html"))
-    templates = materialize(template_places(rows.select("host", "html"), min_pages), "site-templates")
+    rows = rows.withColumn("page", F.xxhash64("html"))
+    repeated = materialize(repeated_subtrees(rows.select("host", "page", "html"), min_pages), "repeated-blocks")
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.join(templates, "host", "left").select("id", "url", "html", "places").mapInPandas(_texts, f"id {kind}, url string, text string")
+    found = rows.join(repeated, ["host", "page"], "left").select("id", "url", "html", "repeated").mapInPandas(_texts, f"id {kind}, url string, text string")
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text", F.length("text").cast("long").alias("n_chars"))

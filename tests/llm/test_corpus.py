@@ -151,6 +151,20 @@ def test_page_text_without_what_a_site_repeats(spark):
     assert found == {i: f"Story {i}" for i in range(8)} | {8: "A & B One two three", 9: ""}
 
 
+def page_texts(spark, pages):
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_template_is_what_recurs_not_where_it_stands(spark):
+    marked = [f"<body><div>Site name</div><div><article>Story {i}</article></div>" for i in range(5)]
+    assert page_texts(spark, marked) == [f"Story {i}" for i in range(5)]
+    plain = ["<html><body><div>Site name</div><div>Copied</div></body></html>"] * 6
+    plain += [f"<html><body><div>Site name</div><div>Story <b>one</b> {i}</div></body></html>" for i in range(5)]
+    assert page_texts(spark, plain) == ["Copied"] * 6 + [f"Story one {i}" for i in range(5)]
+
+
 def test_licences_in_other_spelling_case_and_layout(spark):
     mit = next(r.text for r in known_licences(spark).collect() if r.licence == "MIT" and len(r.text) > 500)
     rows = [(1, "Copyright (c) 2020 Nobody\n\n" + mit.upper().replace(" ", "\n", 9), "a"), (2, "Text.\nreleased under the M.I.T licence\nMore.", "a"), (3, "Released under the mit LICENCE", "a")]
