@@ -4,7 +4,7 @@
    per host.
 2. A block that recurs on other pages of the host is part of the site's template and is
    deleted. On a page with a marked article nothing else is kept anyway.
-3. Elements whose name or class says that they hold menus, adverts, forms and the like go
+3. Elements whose tag or class says that they hold menus, adverts, forms and the like go
    as well, as a host with few pages shows too little of its template.
 """
 
@@ -42,22 +42,27 @@ INLINE = frozenset(
 )
 # Elements that never hold main text.
 ASIDE = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
-# Words of a class, id or role that mark such elements.
-ASIDE_WORDS = frozenset(
+# Classes, ids and roles of such elements, as whole names.
+ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus "
     "footer legal masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promoted "
-    "related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets".split()
+    "related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget widgets "
+    "ad-banner ad-container ad-slot adsbygoogle comment-list comments-area cookie-banner cookie-consent cookie-notice left-sidebar "
+    "main-menu main-nav main-navigation nav-bar nav-links nav-menu page-footer post-navigation related-posts right-sidebar search-form "
+    "share-buttons side-bar sidebar-left sidebar-right site-footer site-header site-navigation social-links social-share widget-area".split()
 )
 MAIN = frozenset(["article", "main"])
+MAIN_NAMES = frozenset("main main-content maincontent content-main".split())
 
 
 @dataclass
 class Element:
-    """An element of a page with its texts and elements in order, and whether it is main text
-    or aside from it."""
+    """An element of a page with its texts and elements in order, the names that its classes,
+    id and role give it, and whether it is main text or aside from it."""
 
     name: str
     parent: Element | None = None
+    names: frozenset[str] = frozenset()
     main: bool = False
     aside: bool = False
     parts: list = field(default_factory=list)
@@ -86,18 +91,39 @@ def parse(page: str | None) -> Element:
         else:
             if name in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1].name == name:
                 stack.pop()
-            element = _element(name, m["attributes"], stack[-1])
+            names = " ".join("".join(x) for x in NAMED.findall(m["attributes"])).lower().replace("_", "-").split() if m["attributes"] else []
+            element = Element(name, stack[-1], frozenset(names))
             stack[-1].parts.append(element)
             stack.append(element)
     rest = page[at:]
     stack[-1].parts.append(rest)
+    _mark(root)
     return root
 
 
-def _element(name: str, attributes: str, parent: Element) -> Element:
-    words = re.split(r"[^a-z]+", " ".join("".join(x) for x in NAMED.findall(attributes)).lower()) if attributes else []
-    aside = name in ASIDE or not ASIDE_WORDS.isdisjoint(words) or (name == "header" and not parent.main)
-    return Element(name, parent, not aside and (name in MAIN or "main" in words or parent.main), aside or parent.aside)
+def _mark(root: Element) -> None:
+    """Tell main elements and those aside by their tags and names.
+
+    Names don't put the page, its body or an article aside, nor what holds the article: the
+    `main` element or the page's only `article`. Several articles may be teasers or comments,
+    which the names of the element around them tell.
+    """
+    elements = list(_walk(root))[1:]
+    articles, inside = [], set()
+    for e in elements:
+        if id(e.parent) in inside or e.name == "article":
+            if id(e.parent) not in inside:
+                articles.append(e)
+            inside.add(id(e))
+    holders = set()
+    for e in [e for e in elements if e.name == "main"] or (articles if len(articles) == 1 else []):
+        while e.parent and id(e.parent) not in holders:
+            e = e.parent
+            holders.add(id(e))
+    for e in elements:
+        named = not (e.name in MAIN or e.name in ("html", "body") or id(e) in holders) and not ASIDE_NAMES.isdisjoint(e.names)
+        e.aside = e.parent.aside or e.name in ASIDE or named or (e.name == "header" and not e.parent.main)
+        e.main = not e.aside and (e.name in MAIN or not MAIN_NAMES.isdisjoint(e.names) or e.parent.main)
 
 
 def _walk(element: Element) -> Iterator[Element]:

@@ -165,6 +165,18 @@ def test_template_is_what_recurs_not_where_it_stands(spark):
     assert page_texts(spark, plain) == ["Copied"] * 6 + [f"Story one {i}" for i in range(5)]
 
 
+def test_class_names_never_take_the_article(spark):
+    article = '<article class="post category-social widget"><p>Story</p><div class="comments">Hi</div></article>'
+    pages = [
+        f'<body class="right-sidebar"><div class="sidebar">Links</div>{article}</body>',
+        f'<div class="content with-sidebar">{article}</div>',
+        f'<div class="sidebar"><main class="search">{article}</main></div>',
+        '<div class="content with-sidebar">Story</div><div class="sidebar">Links</div>',
+        '<div class="post">Story</div><div class="comments"><article>One</article><article>Two</article></div>',
+    ]
+    assert page_texts(spark, pages) == ["Story"] * 5
+
+
 def test_licences_in_other_spelling_case_and_layout(spark):
     mit = next(r.text for r in known_licences(spark).collect() if r.licence == "MIT" and len(r.text) > 500)
     rows = [(1, "Copyright (c) 2020 Nobody\n\n" + mit.upper().replace(" ", "\n", 9), "a"), (2, "Text.\nreleased under the M.I.T licence\nMore.", "a"), (3, "Released under the mit LICENCE", "a")]
