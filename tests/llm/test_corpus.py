@@ -184,6 +184,20 @@ def test_licences_in_other_spelling_case_and_layout(spark):
     assert found == {1: (["MIT"], True), 2: ([], False), 3: (["MIT"], True)}
 
 
+def test_whole_licence_files_and_rights_notices(spark):
+    known = {}
+    for r in known_licences(spark).collect():
+        known[r.licence] = max(known.get(r.licence, ""), r.text, key=len)
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    rows = [(i, known[name], "a") for i, name in enumerate(names)]
+    bsd = known["BSD-3-Clause"].split("\n\n", 1)[1]
+    # Made-up holders and text.
+    rows += [(10, f"BSD 3-Clause License\n\nCopyright (c) 2020, Nobody\nAll rights reserved.\n\n{bsd}", "a"), (11, "Some text.\nAll rights reserved.", "a")]
+    found = {r.doc_id: (r.licences, r.is_licence) for r in scan_licences(documents(spark, rows)).collect()}
+    assert {i: found[i] for i in range(6)} == {i: ([name], True) for i, name in enumerate(names)}
+    assert found[10] == (["All rights reserved", "BSD-3-Clause"], True) and found[11] == (["All rights reserved"], False)
+
+
 def test_quality_models_separate_held_out_rows(spark):
     good = [(i, prose(i, 60) + "\n" + prose(i + 1, 30), "a") for i in range(0, 200, 2)]
     bad = [(i, " ".join(f"{w}###" for w in prose(i, 60).split()), "a") for i in range(1, 200, 2)]
