@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.words import mix, shingle_set
@@ -274,25 +274,11 @@ def _leaves(members: DataFrame, work: WorkTables, percent: int) -> DataFrame:
     )
 
 
-def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Group documents whose sets of `width`-word shingles have a Jaccard similarity of at
-    least `percent` / 100 → one row per input row: id, `n_shingles`, `component_id`.
-
-    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text
-    of fewer words is one shingle. `component_id` is the smallest id reachable by links, the
-    row's own included. Rows without words, null texts included, link with nothing and keep
-    their own id. Rows with equal sets link whatever their ids; a null id is never the
-    smallest while another is there. Other columns are not read or returned.
-
-    Sets are told apart by 128-bit hashes, shingles by 64-bit ones. Pairs of leaves grow with
-    the square of a group's size only among differing texts too many for one leaf.
-    """
+def _classes(docs: DataFrame, work: WorkTables, width: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """The group of near duplicates of each row → id, text_key, n, class. Rows without words have no class."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     keyed = rows.withColumn("text_key", F.md5("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    work = WorkTables(docs.sparkSession, "near-duplicates")
     described = work.write(
         keyed.mapInPandas(_describe(width, percent), f"id {kind}, text_key string, n bigint, set_key binary, node bigint, parts array<bigint>"),
         "shingles",
@@ -318,24 +304,57 @@ def near_duplicates(
         .applyInPandas(_join_leaves(percent), "a binary, b binary")
     )
     linked = work.write(linked_components(work.write(links, "set-links")), "linked-sets")
-    slim = described.select("id", "n", "set_key")
-    classes = slim.filter("n > 0").join(linked, slim["set_key"] == linked["node"], "left").select(
-        "id", "set_key", F.coalesce("component", "set_key").alias("class")
+    return described.join(linked, described["set_key"] == linked["node"], "left").select(
+        "id", "text_key", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_key")).alias("class")
     )
-    smallest = work.write(classes.groupBy("class").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("rows")), "classes")
-    of_class = smallest.filter("rows > 1")
-    return (
-        slim.join(linked, slim["set_key"] == linked["node"], "left")
-        .withColumn("class", F.when(F.col("n") > 0, F.coalesce("component", "set_key")))
-        .join(of_class, "class", "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Group documents whose sets of `width`-word shingles have a Jaccard similarity of at
+    least `percent` / 100 → one row per input row: id, `n_shingles`, `component_id`.
+
+    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text
+    of fewer words is one shingle. `component_id` is the smallest id reachable by links, the
+    row's own included. Rows without words, null texts included, link with nothing and keep
+    their own id. Rows with equal sets link whatever their ids; a null id is never the
+    smallest while another is there. Other columns are not read or returned.
+
+    Sets are told apart by 128-bit hashes, shingles by 64-bit ones. Pairs of leaves grow with
+    the square of a group's size only among differing texts too many for one leaf.
+    """
+    work = WorkTables(docs.sparkSession, "near-duplicates")
+    rows = _classes(docs, work, width, percent, id_col, text_col)
+    smallest = rows.filter("n > 0").groupBy("class").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
+    of_class = work.write(smallest, "classes").filter("rows > 1")
+    return rows.join(of_class, "class", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
 
 
+def _row_key(row_id: Column, text_key: Column) -> Column:
+    """A hash of a row's id and text that also tells a null id from all others."""
+    return F.md5(F.concat_ws("/", row_id.isNull().cast("string"), F.coalesce(row_id.cast("string"), F.lit("")), text_key))
+
+
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` with one document of each group of near duplicates: the one of the
-    smallest id. Documents without words stay. Rows that repeat an id stay or go together,
-    and a row without an id stays."""
-    found = near_duplicates(docs, width, percent, id_col, text_col)
-    gone = WorkTables(docs.sparkSession, "near-copies").write(found.filter(F.col("component_id") != F.col(id_col)).select(id_col).distinct(), "ids")
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    """The rows of `docs` with one row of each group of near duplicates: the one of the
+    smallest id, a null id coming last. Of rows that repeat both id and text, one stays.
+    Documents without words all stay."""
+    work = WorkTables(docs.sparkSession, "near-copies")
+    rows = _classes(docs, work, width, percent, id_col, text_col).filter("n > 0")
+    rows = rows.select("class", F.struct(F.col("id").isNull().alias("last"), "id", "text_key").alias("row"))
+    rows = work.write(rows.groupBy("class", "row").agg(F.count(F.lit(1)).alias("times")), "rows")
+    firsts = rows.groupBy("class").agg(F.min("row").alias("first"), F.sum("times").alias("n")).filter("n > 1")
+    # Written first, so that the join can split the rows of a large group.
+    firsts = work.write(firsts, "firsts")
+    kept = F.col("row") == F.col("first")
+    marked = rows.join(firsts, "class").filter(~kept | (F.col("times") > 1))
+    marked = work.write(marked.select(_row_key(F.col("row.id"), F.col("row.text_key")).alias("key"), kept.alias("kept")), "marked")
+    keyed = docs.select(F.struct("*").alias("doc"), _row_key(F.col(id_col), F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("key"))
+    single = keyed.join(marked, "key", "left_anti").select("doc.*")
+    repeated = marked.filter("kept").select("key")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(keyed.join(repeated, "key").dropDuplicates(["key"]).select("doc.*"))

@@ -89,6 +89,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    text, unique, other = prose(20, 60), prose(21, 60), prose(22, 60)
+    near = f"{text} end"
+    rows = [(1, text, "a"), (2, near, "a"), (2, unique, "a"), (3, other, "a"), (3, other, "a"), (None, near, "a"), (None, f"{other} end", "a"), (4, "", "a"), (4, "", "a")]
+    kept = sorted((r.doc_id, r.text) for r in keep_one_of_each(documents(spark, rows)).collect())
+    assert kept == [(1, text), (2, unique), (3, other), (4, ""), (4, "")]
+
+
 def test_line_dedup_keeps_the_first_of_near_equal_lines(spark):
     line, other = prose(5, 40), prose(6, 40)
     changed = line.replace(line.split()[20], "xx", 1)
