@@ -45,9 +45,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     `messages` holds tree, message (unique within the tree), parent (null at a root) and
     score. A branch ranks by the mean score of its messages, a null score counting as 0; on
     a tie the smaller leaf comes first. A message whose parent is missing is a root.
-    Messages in a cycle reach no root and have no path.
+    Messages in a cycle reach no root and have no path. Messages without a tree form one.
     """
-    nodes = messages.select("tree", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
+    # In a struct, a null tree equals itself in joins.
+    nodes = messages.select(F.struct("tree").alias("tree"), "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     known = nodes.select("tree", F.col("message").alias("parent"), F.lit(True).alias("known"))
     start = nodes.join(known, ["tree", "parent"], "left").select(
         "tree", "message", F.when(F.col("known"), F.col("parent")).alias("up"), F.lit(1).cast("long").alias("length"), F.col("score").alias("total")
@@ -73,7 +74,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         higher = paths.join(jumps[k].filter("up IS NOT NULL").select("tree", "message", "up"), ["tree", "message"])
         paths = paths.unionByName(higher.select("tree", "rank", F.col("up").alias("message"), (F.col("depth") + 2**k).alias("depth")))
         paths = materialize(paths, "paths")
-    return paths
+    return paths.select("tree.tree", "rank", "message", "depth")
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str = "assistant") -> DataFrame:
@@ -84,9 +85,10 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
     and length, in characters of `formatted`, of the texts to learn from: those of the role
     `learn_from`. Null roles and texts are empty. See `best_paths` for the choice of branches.
     """
-    texts = messages.select("tree", "message", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = messages.select(F.struct("tree").alias("tree"), "message", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     turns = (
         best_paths(messages, branches)
+        .withColumn("tree", F.struct("tree"))
         .join(texts, ["tree", "message"])
         .groupBy("tree", "rank")
         .agg(F.sort_array(F.collect_list(F.struct((-F.col("depth")).alias("place"), "role", "text"))).alias("turns"))
@@ -108,7 +110,7 @@ def format_conversations(messages: DataFrame, branches: int = 1, learn_from: str
         loss = F.when(p["learn"], F.concat(acc["loss"], F.array(span))).otherwise(acc["loss"])
         return F.struct((body + F.length(p["body"]) + len(tail)).alias("at"), loss.alias("loss"))
 
-    return turns.select("tree", "rank", parts.alias("parts")).select(
+    return turns.select("tree.tree", "rank", parts.alias("parts")).select(
         "tree",
         "rank",
         F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(tail))), "").alias("formatted"),

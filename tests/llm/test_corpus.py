@@ -15,7 +15,7 @@ from casework.llm.line_quality import LineModel, fit_line_model, judge_documents
 from casework.llm.mixing import mix_sources, repetition_rates, tempered_weights
 from casework.llm.packing import pack_pieces, tokenize_pieces
 from casework.llm.page_text import extract_main_text
-from casework.llm.reply_trees import best_paths, format_conversations, read_loss, read_turns
+from casework.llm.reply_trees import best_paths, format_conversations, read_loss, read_turns, thread
 from casework.llm.rule_quality import score_documents, train_rules
 from casework.llm.shingle_join import keep_one_of_each, near_duplicates
 from casework.llm.text_stats import with_statistics
@@ -151,6 +151,14 @@ def test_best_branch_of_a_reply_tree_reads_back(spark):
     assert found[2] == ([("user", "<turn x>"), ("assistant", "low")], "low")
 
 
+def test_a_conversation_without_an_id_is_formatted(spark):
+    # Made-up chat.
+    rows = [(None, 0, "user", "Hi"), (None, 1, "assistant", "Hello"), (1, 0, "user", "Yes?")]
+    chats = thread(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    found = {r.tree: [t.text for t in r.t] for r in format_conversations(chats).select("tree", read_turns(F.col("formatted")).alias("t")).collect()}
+    assert found == {None: ["Hi", "Hello"], 1: ["Yes?"]}
+
+
 def test_page_text_without_what_a_site_repeats(spark):
     plain = "<html><body><section>Our site, est. 1999</section><section class=c>{}</section></body></html>"
     marked = '<body><nav>Menu</nav><article><h1>A &amp; B</h1><p>One<br>two <b>th</b>ree<div class="comments">Hi</div></article><footer>x'
