@@ -113,6 +113,14 @@ def test_line_dedup_finds_near_copies_among_lines_with_a_shared_opening(spark):
     assert {r.doc_id for r in mark_duplicate_lines(docs).collect() if r.dropped} == set(range(300, 600))
 
 
+def test_lines_that_differ_inside_long_words_stay(spark):
+    line = "See https://docs.example.com/{} for details."
+    rows = [(1, line.format("storage/replication"), "a"), (2, line.format("billing/invoices"), "a")]
+    long = f"{prose(9, 12)} https://docs.example.com/storage/replication/{{}}"
+    rows += [(3, long.format("a"), "a"), (4, long.format("b"), "a")]
+    assert {r.doc_id: r.dropped for r in mark_duplicate_lines(documents(spark, rows)).collect()} == {1: [], 2: [], 3: [], 4: [0]}
+
+
 def test_mixing_reaches_the_target_rates_and_repeats_itself(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.when(F.col("id") % 4 == 0, "a").otherwise("b").alias("source"))
     rates = spark.createDataFrame([("a", 3.0), ("b", 0.5)], "source string, rate double")
