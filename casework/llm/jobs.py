@@ -1,5 +1,5 @@
 """Corpus jobs: each takes a session and the folder holding the Parquet tables (`documents`,
-`labels`, `pages`) and returns a DataFrame over whole tables and whole texts."""
+`labels`, `pages`, `embeddings`) and returns a DataFrame over whole tables and whole texts."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from casework.llm.page_text import extract_main_text
 from casework.llm.rule_quality import score_documents, train_rules
 from casework.llm.shingle_join import near_duplicates
 from casework.llm.text_stats import with_statistics
+from casework.llm.top_scores import top_scores
 from casework.session import materialize
 from casework.sources.export import read_table
 
@@ -85,3 +86,8 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty vectors most like each twentieth one."""
+    return top_scores(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
