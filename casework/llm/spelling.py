@@ -25,7 +25,7 @@ from casework.session import WorkTables
 
 SYMBOLS = 8
 # Different words that a task counts before it sends them on.
-HELD = 1 << 19
+HELD = 1 << 17
 # Keys that are computed at once.
 AT_ONCE = 1 << 21
 
