@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from casework.plans import charges, current, ingest, labels, money, people, profiling, refresh, reports, updates
+from casework.plans import charges, cohorts, current, history, ingest, labels, money, people, profiling, refresh, reports, updates
 from casework.plans import prepare as P
 from casework.plans.prepare import prepare
 from casework.session import work_folder
 from casework.sources.export import read_table, typed_export
-from casework.streaming import streams
+from casework.streaming import overdue, streams
 
 # The moment the bail_requests export snapshot was taken; ages are measured at this date.
 EXPORT_AS_OF = "2025-01-01"
@@ -360,6 +360,12 @@ def csv_file_stream_ingest(spark: SparkSession, tables_dir: str, output_dir: str
     return ingest.ingested_records(spark, f"{run}/target")
 
 
+def overdue_court_dates_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    run = output_dir or work_folder(spark, "overdue_court_dates_stream")
+    overdue.overdue_court_dates_stream(spark, _table_path(tables_dir, "request_updates"), f"{run}/checkpoint", f"{run}/alerts")
+    return overdue.standing_alerts(spark, f"{run}/alerts")
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF, output_dir: str | None = None) -> DataFrame:
     run = output_dir or work_folder(spark, "dashboard_refresh")
     return refresh.dashboard_refresh(spark, bail_requests(spark, tables_dir), run, as_of)
@@ -431,3 +437,43 @@ def charge_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_case_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charges.shared_case_numbers(bail_requests(spark, tables_dir))
+
+
+# How requests and reports stood over time.
+
+
+def request_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keeps the history in `output_dir`; a later run takes in only exports not applied yet."""
+    base, reexports, updated = _exports(spark, tables_dir)
+    out = output_dir or work_folder(spark, "request_history")
+    return history.update_request_history(base, history.all_exports(reexports, updated), out)
+
+
+def dashboard_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keeps the history in `output_dir`; a later run takes in only exports not applied yet."""
+    base, reexports, updated = _exports(spark, tables_dir)
+    out = output_dir or work_folder(spark, "dashboard_history")
+    return history.update_dashboard_history(base, history.all_exports(reexports, updated), out)
+
+
+def hearing_outcomes(spark: SparkSession, tables_dir: str, first_day: str = EXPORT_AS_OF, last_day: str = "2025-06-30") -> DataFrame:
+    base, reexports, updated = _exports(spark, tables_dir)
+    exports = history.all_exports(reexports, updated)
+    return history.hearing_outcomes(history.request_history(base, exports), exports, first_day, last_day)
+
+
+def bail_return_curve(spark: SparkSession, tables_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
+    return money.bail_return_curve(bail_requests(spark, tables_dir), as_of)
+
+
+def charge_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charges.charge_combinations(bail_requests(spark, tables_dir))
+
+
+def cohort_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_comparison(bail_requests(spark, tables_dir))
+
+
+def facility_percentiles(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the sketches per month, which answer any span of months, and returns the whole span."""
+    return cohorts.facility_percentiles(_written(cohorts.facility_sketches(bail_requests(spark, tables_dir)), "facility_sketches", output_dir))

@@ -17,6 +17,7 @@ from casework.functions.cleaning import month_start, null_if_token, parse_amount
 from casework.functions.formatting import percent, round_scaled
 from casework.operators.aggregates import money_sum
 from casework.plans import prepare as P
+from casework.plans.current import POSTED
 
 
 def days_to_bail_return(raw: DataFrame) -> DataFrame:
@@ -99,3 +100,34 @@ def court_date_status(raw: DataFrame, as_of: str) -> DataFrame:
             F.count_if(F.col("next_court_date").isNull()).alias("n_no_date"),
         )
     )
+
+
+def bail_return_curve(raw: DataFrame, as_of: str) -> DataFrame:
+    """How long bail money stays out, open cases included → day, n_at_risk, n_returned, n_forfeited,
+    still_out, returned_share, forfeited_share.
+
+    A case runs from the day bail was posted until it is returned or forfeited, or else until `as_of`.
+    Open cases count among those at risk for as long as they are known to have run, so recent ones
+    don't make returns look slower or faster than they are (a Kaplan-Meier curve with two kinds of end).
+    Cases are counted by length first; the curve is drawn over at most one row per day.
+    """
+    status = null_if_token("bail_status")
+    posted, returned = parse_us_date(null_if_token("case1_date_posted")), parse_us_date(null_if_token("case1_date_returned"))
+    forfeited = F.when(status == rules.FINAL_FORFEIT, parse_us_date(null_if_token("case1_bail_disposition_date")))
+    end_of_data = F.lit(as_of).cast("date")
+    unknown_end = F.coalesce(status.isin("Returned", "Partial Return", rules.FINAL_FORFEIT), F.lit(False)) & returned.isNull() & forfeited.isNull()
+    cases = raw.filter(F.col("request_status").isin(*POSTED)).select(posted.alias("posted"), returned.alias("returned"), forfeited.alias("forfeited"), unknown_end.alias("unknown_end"))
+    cases = cases.filter((F.col("posted") <= end_of_data) & ~F.col("unknown_end"))
+    known = [F.when(F.col(c) <= end_of_data, F.col(c)) for c in ("returned", "forfeited")]
+    end = F.least(*known)
+    lengths = cases.select(F.datediff(F.coalesce(end, end_of_data), "posted").alias("day"), end.isNotNull().alias("ended"), (known[0] == end).alias("was_returned")).filter("day >= 0")
+    by_day = lengths.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.count_if("was_returned").alias("n_returned"), F.count_if("ended").alias("n_ended"))
+    longer = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    ends = by_day.withColumn("n_at_risk", F.sum("n").over(longer)).filter("n_ended > 0").withColumn("n_forfeited", F.col("n_ended") - F.col("n_returned"))
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    curve = ends.withColumn("still_out", F.product(1 - F.col("n_ended") / F.col("n_at_risk")).over(upto))
+    before = F.coalesce(F.lag("still_out").over(Window.orderBy("day")), F.lit(1.0))
+    shares = [(before * F.col(f"n_{c}") / F.col("n_at_risk")).alias(c) for c in ("returned", "forfeited")]
+    return curve.select("*", *shares).select(
+        "day", "n_at_risk", "n_returned", "n_forfeited", "still_out", F.sum("returned").over(upto).alias("returned_share"), F.sum("forfeited").over(upto).alias("forfeited_share")
+    )

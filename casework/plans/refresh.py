@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casework.plans import reports
 from casework.plans.prepare import prepare
 from casework.plans.profiling import export_quarantine
-from casework.sources.export import check_columns
+from casework.sources.export import check_columns, read_csv_files
 from casework.sources.sink import report_sink
 
 # The prepared table is deliberately not partitioned by cohort label: at scale every
@@ -54,3 +54,15 @@ def dashboard_refresh(spark: SparkSession, raw: DataFrame, output_dir: str, as_o
                 sums.append(F.sum(column if column in report.columns else F.lit(None).cast(kind)).cast(kind).alias(total))
         counts.append(report.agg(*sums).select(F.lit(name).alias("report"), "*"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def folder_dashboard(spark: SparkSession, folder: str, output_dir: str, as_of=None) -> DataFrame:
+    """A folder of CSV exports in, the dashboard's reports out; see `dashboard_refresh`.
+
+    Files may differ in column order and carry more columns. Before anything is written, every file's
+    header is checked; `MissingColumnsError` names each file that lacks required columns and these.
+    The parsed records are kept in `<output_dir>/records`.
+    """
+    records = f"{output_dir.rstrip('/')}/records"
+    read_csv_files(spark, folder).write.mode("overwrite").parquet(records)
+    return dashboard_refresh(spark, spark.read.parquet(records), output_dir, as_of, totals=True)

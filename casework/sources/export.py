@@ -87,19 +87,19 @@ def read_csv_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     Each file is read as one text value and parsed by header name (`csv_text`), so files
     with reordered or extra columns read correctly together. Output: source_file,
     record_no (1-based within the file), then the 52 columns as text, empty cells and
-    missing-value tokens as null. A file lacking a required column raises
-    `MissingColumnsError` naming every missing header and the file. Suited to many
+    missing-value tokens as null. Files lacking a required column raise
+    `MissingColumnsError` naming every missing header and its file. Suited to many
     small-to-medium files; a single huge export is better read with `csv_scan`.
     """
     files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("source_file"), F.col("value").alias("content")
     )
     required = F.array(*[F.lit(h) for h in REQUIRED_HEADERS])
-    # Header check first (reads only each file's first record); at most one row comes back.
+    # Header check first (parses only each file's first record); only faulty files come back.
     missing = F.array_except(required, header(F.col("content")))
-    bad = files.select("source_file", missing.alias("missing")).filter(F.size("missing") > 0).limit(1).collect()
+    bad = files.select("source_file", missing.alias("missing")).filter(F.size("missing") > 0).collect()
     if bad:
-        raise MissingColumnsError(list(bad[0]["missing"]) + [f"(in {bad[0]['source_file']})"])
+        raise MissingColumnsError([f"{column} (in {b['source_file']})" for b in sorted(bad) for column in b["missing"]])
     return explode_records(with_records(files, "content"), ["source_file"], COLUMN_TO_HEADER)
 
 

@@ -25,7 +25,7 @@ from casework.plans.updates import UPDATE_FIELDS, clean_updates
 from casework.session import is_directory, path_exists
 
 
-def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
+def source_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
     """A file stream over a folder of Parquet files, or over one named file (watched in its folder)."""
     folder, pattern = path, None
     if not is_directory(spark, path):
@@ -41,7 +41,7 @@ def _source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     q = writer.start()
@@ -103,9 +103,9 @@ def request_summary_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         finish_summary(batch).coalesce(1).write.mode("overwrite").parquet(output)
 
-    state = summary_state(_source(spark, source, max_files_per_trigger))
+    state = summary_state(source_stream(spark, source, max_files_per_trigger))
     writer = state.writeStream.outputMode("complete").foreachBatch(write)
-    return _run(writer, checkpoint, trigger_once)
+    return run_stream(writer, checkpoint, trigger_once)
 
 
 # Latest state per request from re-export rows arriving in any order.
@@ -143,9 +143,9 @@ def latest_request_state_stream(
         )
         rows.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
-    state = latest_state(_source(spark, source, max_files_per_trigger))
+    state = latest_state(source_stream(spark, source, max_files_per_trigger))
     writer = state.writeStream.outputMode("update").foreachBatch(write)
-    return _run(writer, checkpoint, trigger_once)
+    return run_stream(writer, checkpoint, trigger_once)
 
 
 def _snapshots(output: str) -> str:
@@ -225,5 +225,5 @@ def csv_file_stream_ingest(
         finally:
             batch.unpersist()
 
-    writer = _source(spark, source, max_files_per_trigger).writeStream.foreachBatch(write)
-    return _run(writer, checkpoint, trigger_once)
+    writer = source_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write)
+    return run_stream(writer, checkpoint, trigger_once)

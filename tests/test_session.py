@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from casework.session import checkpoint_root, work_folder
 
 
@@ -14,6 +16,8 @@ class _Conf:
 
 
 class _Context:
+    master = "local[2]"
+
     def __init__(self, folder=None):
         self.folder = folder
         self.set_to = None
@@ -50,3 +54,11 @@ def test_local_folder_only_when_nothing_is_set():
     root = checkpoint_root(s)
     assert os.path.isdir(root) and s.sparkContext.set_to == root
     assert checkpoint_root(s) == root
+
+
+def test_a_cluster_needs_the_setting():
+    s = _Session(None, None)
+    s.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(s)
+    assert s.sparkContext.set_to is None
