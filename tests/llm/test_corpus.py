@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casework.llm.exact_dedup import exact_duplicates
 from casework.llm.licence_scan import known_licences, scan_licences
-from casework.llm.line_dedup import drop_duplicate_lines, mark_duplicate_lines
+from casework.llm.line_dedup import drop_duplicate_lines, mark_duplicate_lines, named_lines, similar_lines
 from casework.llm.line_quality import LineModel, fit_line_model, judge_documents, keep_good_documents, line_features
 from casework.llm.mixing import mix_sources, repetition_rates, tempered_weights
 from casework.llm.packing import pack_pieces, tokenize_pieces
@@ -19,6 +19,7 @@ from casework.llm.reply_trees import best_paths, format_conversations, read_loss
 from casework.llm.rule_quality import score_documents, train_rules
 from casework.llm.shingle_join import keep_one_of_each, near_duplicates
 from casework.llm.text_stats import with_statistics
+from casework.session import WorkTables
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "rk", "st", "ll")]
 
@@ -101,8 +102,9 @@ def test_line_dedup_keeps_the_first_of_near_equal_lines(spark):
     line, other = prose(5, 40), prose(6, 40)
     changed = line.replace(line.split()[20], "xx", 1)
     docs = documents(spark, [(1, f"{line}\n{other}", "a"), (2, f"Short.\n{changed}\nShort.", "a"), (3, line, "b"), (4, prose(7, 40), "b")])
-    assert {r.doc_id: r.dropped for r in mark_duplicate_lines(docs).collect()} == {1: [], 2: [1], 3: [0], 4: []}
-    assert {r.doc_id: r.text for r in drop_duplicate_lines(docs).collect()} == {1: f"{line}\n{other}", 2: "Short.\nShort.", 4: prose(7, 40)}
+    assert {r.doc_id: r.dropped for r in mark_duplicate_lines(docs, min_chars=30).collect()} == {1: [], 2: [1], 3: [0], 4: []}
+    assert {r.doc_id: r.dropped for r in mark_duplicate_lines(docs).collect()} == {1: [], 2: [1, 2], 3: [0], 4: []}
+    assert {r.doc_id: r.text for r in drop_duplicate_lines(docs, min_chars=30).collect()} == {1: f"{line}\n{other}", 2: "Short.\nShort.", 4: prose(7, 40)}
 
 
 def test_line_dedup_finds_near_copies_among_lines_with_a_shared_opening(spark):
@@ -113,6 +115,30 @@ def test_line_dedup_finds_near_copies_among_lines_with_a_shared_opening(spark):
     assert {r.doc_id for r in mark_duplicate_lines(docs).collect() if r.dropped} == set(range(300, 600))
 
 
+def test_line_dedup_links_nearly_all_similar_lines(spark):
+    """Groups of lines from near copies to hardly similar ones, against comparing all pairs."""
+    r = random.Random(12)
+    lines = []
+    for i in range(60):
+        line = prose(300 + i, r.choice([12, 30, 80])) if i % 3 else "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(150))
+        for _ in range(8):
+            lines.append(line)
+            for _ in range(r.choice([1, 1, 3])):
+                at = r.randrange(len(line))
+                line = line[:at] + r.choice(["x", "", "no "]) + line[at + 1 :]
+    lines = sorted(set(lines))
+    texts = spark.createDataFrame([(x,) for x in lines], "text string")
+    sets = {hashlib.md5(x.encode()).hexdigest(): {x[i : i + 10] for i in range(len(x)) if x[i] != " "} for x in lines}
+    similar = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    links = {tuple(sorted((r.a, r.b))) for r in similar_lines(named_lines(texts), WorkTables(spark, "lines")).collect()}
+    group = {x: x for x in sets}
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = {x: low if g == high else g for x, g in group.items()}
+    assert links <= similar and len(similar) > 200
+    assert sum(group[a] == group[b] for a, b in similar) >= 0.98 * len(similar)
+
+
 def test_lines_that_differ_inside_long_words_stay(spark):
     line = "See https://docs.example.com/{} for details."
     rows = [(1, line.format("storage/replication"), "a"), (2, line.format("billing/invoices"), "a")]
