@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences with few gaps.
 
 Documents are tokenized and cut into pieces where they stand; the pieces are dealt to
-partitions at random and packed there by the sum-of-squares rule: each piece goes to the
+partitions at random and packed there, the longest first, by the sum-of-squares rule: each piece goes to the
 open sequence, or a new one, for which the squared numbers of open sequences per gap sum
 to the least. That keeps gaps of every size at hand, so nearly all sequences fill up.
 """
@@ -9,6 +9,7 @@ to the least. That keeps gaps of every size at hand, so nearly all sequences fil
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,16 +20,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 # Tokens packed together: a partition leaves a few sequences part-filled, so it is large.
 PARTITION_TOKENS = 1 << 25
-# Words kept with their ids between documents; beyond this the cache starts afresh.
-CACHED_WORDS = 1 << 20
+# Words, and parts of words, kept with their ids between documents; beyond this each cache starts afresh.
+CACHED_WORDS = 1 << 19
 LONGEST_CACHED = 100
+# ASCII words fall into runs of letters and the characters between them.
+PARTS = re.compile("[a-z]+|[^a-z]+")
 
 
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that never joins words across white space.
+    """Token ids of whole texts from a tokenizer that lower-cases, and never joins words across
+    white space nor ASCII letters with other ASCII characters but the apostrophe.
 
-    Each different word is encoded once and its ids, as little-endian unsigned 32-bit
-    numbers, are looked up from then on.
+    Ids are kept as little-endian unsigned 32-bit numbers. Each different word is put together
+    once from its parts, and each different part is encoded once. The model itself encodes runs
+    of letters, as normalising would leave them as they are.
     """
 
     def __init__(self, path: str):
@@ -36,19 +41,48 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        normal = self.tokenizer.normalizer.normalize_str("Ab.,c d") if self.tokenizer.normalizer else ""
+        if not normal or [x for x, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)] != ["ab", ".,", "c", "d"]:
+            raise ValueError(f"{path} must lower-case texts and part letters from other characters")
+        self.markers = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add the ids of new words, A-Z lower-cased, to `ids`."""
+        if len(self.parts) > CACHED_WORDS:
+            self.parts.clear()
+        split = [PARTS.findall(w.decode()) if w.isascii() and b"'" not in w else [w.decode()] for w in words]
+        others = []
+        for part in set().union(*split).difference(self.parts):
+            if part.isascii() and part.isalpha():
+                self.parts[part] = np.array([t.id for t in self.model.tokenize(part)], "<u4").tobytes()
+            else:
+                others.append(part)
+        self.parts.update(zip(others, self._encode(others), strict=True))
+        self.ids.update((w, b"".join(map(self.parts.__getitem__, parts))) for w, parts in zip(words, split, strict=True))
+        for part in others:
+            if len(part) > LONGEST_CACHED:
+                del self.parts[part]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without special tokens."""
+        """The ids of each text, without special tokens around it. Texts that hold a marker of the
+        tokenizer's own, in any case, are encoded as they are."""
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        texts_words = [(t or "").encode().split() for t in texts]
+        lower = [(t or "").encode().lower() for t in texts]
+        marked = {i for i, t in enumerate(lower) if any(m in t for m in self.markers)}
+        texts_words = [[] if i in marked else t.split() for i, t in enumerate(lower)]
         new = list(set().union(*texts_words).difference(self.ids))
         for i in range(0, len(new), 10_000):
-            words = new[i : i + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
+            self._learn(new[i : i + 10_000])
         out = [b"".join(map(self.ids.__getitem__, words)) for words in texts_words]
+        for i in marked:
+            out[i] = self._encode([texts[i]])[0]
         for w in new:
             if len(w) > LONGEST_CACHED:
                 del self.ids[w]
@@ -86,7 +120,7 @@ def tokenize_pieces(
     A document is its ids followed by `end_id`; a null or empty text is `end_id` alone.
     `ids` holds unsigned 32-bit little-endian numbers. `key` is a hash of id and text that
     deals pieces out at random. The file at `tokenizer_path` must be readable on every
-    executor, and its tokenizer must split texts at white space.
+    executor, and suit `WordTokenizer`.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text).alias("key"), text.alias("text"))
@@ -153,7 +187,7 @@ def pack_pieces(pieces: DataFrame, length: int = 2048, partition_tokens: int = P
     partitions = max(1, -(-tokens // partition_tokens))
     dealt = (
         pieces.repartition(partitions, F.xxhash64("key", "piece"))
-        .sortWithinPartitions("key", "piece", "length")
+        .sortWithinPartitions(F.desc("length"), "key", "piece")
         .withColumn("partition", F.spark_partition_id())
     )
     kept = [f for f in pieces.schema.fields if f.name not in ("sequence_id", "offset")]
