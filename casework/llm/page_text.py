@@ -38,7 +38,7 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line of text: their tags don't end a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that never hold main text.
 ASIDE = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
@@ -51,6 +51,9 @@ ASIDE_NAMES = frozenset(
     "main-menu main-nav main-navigation nav-bar nav-links nav-menu page-footer post-navigation related-posts right-sidebar search-form "
     "share-buttons side-bar sidebar-left sidebar-right site-footer site-header site-navigation social-links social-share widget-area".split()
 )
+# Parts of such names that tell as much, unless the name says that something has or lacks them.
+ASIDE_PARTS = frozenset("ad ads advert adverts advertisement comment comments cookie cookies disqus newsletter promo sponsor sponsored subscribe".split())
+ABOUT_OTHERS = ("has-", "with-", "no-", "without-")
 MAIN = frozenset(["article", "main"])
 MAIN_NAMES = frozenset("main main-content maincontent content-main".split())
 
@@ -101,6 +104,10 @@ def parse(page: str | None) -> Element:
     return root
 
 
+def _named_aside(names: frozenset[str]) -> bool:
+    return any(n in ASIDE_NAMES or not (n.startswith(ABOUT_OTHERS) or ASIDE_PARTS.isdisjoint(n.split("-"))) for n in names)
+
+
 def _mark(root: Element) -> None:
     """Tell main elements and those aside by their tags and names.
 
@@ -121,7 +128,7 @@ def _mark(root: Element) -> None:
             e = e.parent
             holders.add(id(e))
     for e in elements:
-        named = not (e.name in MAIN or e.name in ("html", "body") or id(e) in holders) and not ASIDE_NAMES.isdisjoint(e.names)
+        named = not (e.name in MAIN or e.name in ("html", "body") or id(e) in holders) and _named_aside(e.names)
         e.aside = e.parent.aside or e.name in ASIDE or named or (e.name == "header" and not e.parent.main)
         e.main = not e.aside and (e.name in MAIN or not MAIN_NAMES.isdisjoint(e.names) or e.parent.main)
 
@@ -181,6 +188,8 @@ def main_text(root: Element, repeated: frozenset[int] = frozenset()) -> str:
             inside = [p for p in part.parts if isinstance(p, Element) or part.main or not has_main]
             end = [] if part.name in INLINE else [None]
             waiting += [*end, *reversed(inside), *end]
+        elif part.name not in INLINE:
+            out.append(" ")  # the text before a deleted block ends there
     return " ".join("".join(out).split())
 
 
