@@ -1,9 +1,10 @@
 """Quality rules by labelling lines: a linear-chain conditional random field marks each line
 as content or boilerplate, and a document stays if enough of it is content.
 
-The field is trained on documents marked good or bad as wholes: all lines of a good one
-count as content, all lines of a bad one as boilerplate. Its transition weights then carry
-what neighbouring lines say about each other, and its line weights what a line itself shows.
+The field is trained on documents marked good or bad as wholes. All lines of a good one count
+as content. A bad one has boilerplate somewhere, but not everywhere: a first fit, of lines without
+their neighbours, tells which of its lines look like those of good documents, and these count as
+content too. The field then learns from lines whose labels change inside a text.
 """
 
 from __future__ import annotations
@@ -72,22 +73,33 @@ class LineModel:
 
 
 def fit_line_model(texts: list[np.ndarray], good: np.ndarray, rounds: int = 200, penalty: float = 1e-3) -> LineModel:
-    """Maximise the likelihood of the labels of all lines, less `penalty` times the squared
-    weights. `texts` has the features of each text's lines, `good` its mark.
+    """Fit the field on texts marked as wholes. `texts` has the features of each text's lines,
+    `good` its mark.
 
-    Without both kinds of texts, every line of the only kind gets that label.
+    Every line of a good text is content. A line of a bad one is boilerplate if it looks more like
+    the lines of bad texts, or is the one of its text that does so most. Without both kinds of
+    texts, every line of the only kind gets that label.
     """
     order = np.argsort([-len(t) for t in texts], kind="stable")
-    texts, y = [texts[i] for i in order if len(texts[i])], np.array([good[i] for i in order if len(texts[i])], int)
-    if len(set(y.tolist())) < 2:
-        return LineModel(np.eye(len(LINE_FEATURES))[0] * (1.0 if not len(y) or y[0] else -1.0), np.zeros((2, 2)))
+    texts, good = [texts[i] for i in order if len(texts[i])], np.array([good[i] for i in order if len(texts[i])], int)
+    if len(set(good.tolist())) < 2:
+        return LineModel(np.eye(len(LINE_FEATURES))[0] * (1.0 if not len(good) or good[0] else -1.0), np.zeros((2, 2)))
     lengths = np.array([len(t) for t in texts])
-    x, first = np.concatenate(texts), np.cumsum(lengths) - lengths
-    each = (0.5 / np.bincount(y)[y]) / lengths  # both kinds, and all texts of a kind, weigh the same
+    each = np.repeat((0.5 / np.bincount(good)[good]) / lengths, lengths)  # both kinds, and all texts of a kind, weigh the same
+    x, marks = np.concatenate(texts), np.repeat(good, lengths)
+    scores = x @ _fit(x, np.ones(len(x), int), marks, each, rounds, penalty).weights
+    lowest = np.repeat(np.minimum.reduceat(scores, np.cumsum(lengths) - lengths), lengths)
+    return _fit(x, lengths, np.where((scores > 0) & (scores > lowest), 1, marks), each, rounds, penalty)
+
+
+def _fit(x: np.ndarray, lengths: np.ndarray, y: np.ndarray, each: np.ndarray, rounds: int, penalty: float) -> LineModel:
+    """Maximise the likelihood of the labels `y` of all lines, weighed by `each`, less `penalty`
+    times the squared weights. `lengths` has the lines of each text, the longest text first."""
+    first, lines_of = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths)
     active = [int(np.count_nonzero(lengths > t)) for t in range(lengths[0])]
+    later = np.flatnonzero(lines_of[1:] == lines_of[:-1]) + 1
     theta = np.zeros(x.shape[1] + 4)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    lines_of = np.repeat(np.arange(len(texts)), lengths)
     for i in range(1, rounds + 1):
         steps = theta[-4:].reshape(2, 2)
         score = np.stack([np.zeros(len(x)), x @ theta[:-4]], 1)
@@ -102,12 +114,9 @@ def fit_line_model(texts: list[np.ndarray], good: np.ndarray, rounds: int = 200,
         whole = np.logaddexp(*(ahead + behind).T)
         chance = np.exp(ahead[:, 1] + behind[:, 1] - whole)
         slope = np.empty_like(theta)
-        slope[:-4] = x.T @ ((y[lines_of] - chance) * each[lines_of])
-        later = np.flatnonzero(lines_of[1:] == lines_of[:-1]) + 1
+        slope[:-4] = x.T @ ((y - chance) * each)
         pair = np.exp(ahead[later - 1][:, :, None] + steps + (score + behind)[later][:, None, :] - whole[later][:, None, None])
-        weight = each[lines_of[later]]
-        slope[-4:] = -(pair * weight[:, None, None]).sum(0).ravel()
-        np.add.at(slope, len(theta) - 4 + 3 * y[lines_of[later]], weight)
+        slope[-4:] = np.bincount(2 * y[later - 1] + y[later], each[later], 4) - (pair * each[later][:, None, None]).sum(0).ravel()
         slope -= 2 * penalty * theta
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta = theta + 0.1 * (mean / (1 - 0.9**i)) / (np.sqrt(square / (1 - 0.99**i)) + 1e-8)

@@ -227,6 +227,16 @@ def test_class_names_never_take_the_article(spark):
     assert page_texts(spark, pages) == ["Story"] * 5
 
 
+def test_deleted_blocks_end_the_text_and_inline_images_do_not(spark):
+    pages = [
+        "<article>One<aside>x</aside>two</article>",
+        "<article>One<div class=ad>x</div>two</article>",
+        "<article>foo<img src=a>bar</article>",
+        *[f'<article><div class="post has-comments">One</div><div class="{name}">x</div></article>' for name in ("comment-section", "user-comments", "cookie-bar")],
+    ]
+    assert page_texts(spark, pages) == ["One two", "One two", "foobar", "One", "One", "One"]
+
+
 def test_licences_in_other_spelling_case_and_layout(spark):
     mit = next(r.text for r in known_licences(spark).collect() if r.licence == "MIT" and len(r.text) > 500)
     rows = [(1, "Copyright (c) 2020 Nobody\n\n" + mit.upper().replace(" ", "\n", 9), "a"), (2, "Text.\nreleased under the M.I.T licence\nMore.", "a"), (3, "Released under the mit LICENCE", "a")]
@@ -259,3 +269,16 @@ def test_quality_models_separate_held_out_rows(spark):
     features = [line_features([x.encode() for x in t.split("\n")]) for _, t, _ in good + bad]
     model = fit_line_model(features[:75] + features[100:175], np.repeat([True, False], 75))
     assert {r.doc_id % 2: r.kept for r in judge_documents(docs.filter("doc_id >= 150"), model).collect()} == {0: True, 1: False}
+
+
+def test_lines_of_one_text_get_different_labels(spark):
+    """Trained on marks of whole texts, of which the bad ones also hold good lines."""
+    tables = ["\n".join(f"{w} | {w} | {w} |" for w in prose(i, 12).split()) for i in range(400, 500)]
+    bad = [f"{prose(i, 20)}\n{t}\n{prose(i + 1, 9)}" for i, t in enumerate(tables)]
+    good = [f"{prose(i, 20)}\n{prose(i + 1, 40)}\n{prose(i + 2, 9)}" for i in range(600, 700)]
+    features = [line_features([x.encode() for x in t.split("\n")]) for t in bad + good]
+    model = fit_line_model(features, np.repeat([False, True], 100))
+    assert model.label(features[0]).tolist() == [True, *[False] * 12, True]
+    mostly_table, mostly_prose = f"{prose(1, 20)}\n{tables[0]}", "\n".join([*(prose(i, 30) for i in range(6)), tables[0]])
+    rows = judge_documents(documents(spark, [(1, mostly_table, "a"), (2, mostly_prose, "a")]), model).collect()
+    assert {r.doc_id: (0 < r.content_share < 1, r.kept) for r in rows} == {1: (True, False), 2: (True, True)}
