@@ -273,7 +273,7 @@ def test_quality_models_separate_held_out_rows(spark):
 
 def test_lines_of_one_text_get_different_labels(spark):
     """Trained on marks of whole texts, of which the bad ones also hold good lines."""
-    tables = ["\n".join(f"{w} | {w} | {w} |" for w in prose(i, 12).split()) for i in range(400, 500)]
+    tables = ["\n".join(f"{w} | a{w} | o{w} |" for w in prose(i, 12).split()) for i in range(400, 500)]
     bad = [f"{prose(i, 20)}\n{t}\n{prose(i + 1, 9)}" for i, t in enumerate(tables)]
     good = [f"{prose(i, 20)}\n{prose(i + 1, 40)}\n{prose(i + 2, 9)}" for i in range(600, 700)]
     features = [line_features([x.encode() for x in t.split("\n")]) for t in bad + good]
