@@ -20,7 +20,7 @@ from casework.functions.cleaning import (
     parse_created_at,
     parse_us_date,
 )
-from casework.operators.graph import connected_components
+from casework.operators.graph import linked_components
 
 
 def person_columns(raw: DataFrame) -> DataFrame:
@@ -109,15 +109,16 @@ def new_people_monthly(raw: DataFrame) -> DataFrame:
     )
 
 
-def person_clusters(raw: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def person_clusters(raw: DataFrame) -> DataFrame:
     """Group record ids into people: two ids are linked when rows of each share a
     name-and-birth-date key (K1: first and last name) or a client-name key (K2: the
     sorted words of the client name), directly or through a chain.
 
     Returns one row per distinct document_id: cluster_id (the smallest id in its
-    cluster) and cluster_size (distinct ids in it). Built as connected components of
-    the bipartite id–key graph, so a key shared by very many records costs one edge per
-    record, never one per pair.
+    cluster) and cluster_size (distinct ids in it). Each id is linked with the smallest id
+    of its keys, so a key shared by very many records costs one link per record, never one
+    per pair. The joins have a second, hashed key: Spark then deals out both sides anew and
+    can split a key or cluster that holds a large part of all records.
     """
     dob = parse_us_date(null_if_token("date_of_birth"))
     fk = name_key(null_if_token("first_name"))
@@ -135,7 +136,14 @@ def person_clusters(raw: DataFrame, checkpoint_every: int = 1) -> DataFrame:
         .filter(F.col("key").isNotNull())
         .distinct()
     )
-    ids = base.select("document_id").distinct()
-    labels = connected_components(ids, edges, "document_id", "key", checkpoint_every=checkpoint_every)
-    size = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(size, "cluster_id").select("document_id", "cluster_id", "cluster_size")
+    low = edges.groupBy("key").agg(F.min("document_id").alias("low")).withColumn("h", F.hash("key"))
+    links = edges.withColumn("h", F.hash("key")).join(low, ["key", "h"]).select(F.col("document_id").alias("a"), F.col("low").alias("b"))
+    found = linked_components(links).withColumnRenamed("node", "document_id")
+    labels = (
+        base.select("document_id").distinct()
+        .join(found, "document_id", "left")
+        .select("document_id", F.coalesce("component", "document_id").alias("cluster_id"))
+        .withColumn("h", F.hash("cluster_id"))
+    )
+    size = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).withColumn("h", F.hash("cluster_id"))
+    return labels.join(size, ["cluster_id", "h"]).select("document_id", "cluster_id", "cluster_size")
