@@ -1,19 +1,4 @@
-"""Connected components over a bipartite graph of nodes and the keys they carry.
-
-Two nodes are connected when they share a key, directly or through a chain. Rather
-than emitting every pair of nodes that share a key (quadratic in a hot key), the
-graph keeps one edge per (node, key) and alternates two grouped minimums:
-
-    key label  = min label of the nodes carrying the key
-    node label = min(own label, labels of its keys)
-
-until no label changes, with pointer jumping (a node also takes its label's label)
-so that chains shrink by half every round. Each round is two partial-aggregated
-shuffles and two joins; the number of rounds grows with the logarithm of the longest
-chain, not with its length. Labels are
-written as Parquet to the session's shared checkpoint folder each round, so lineage
-stays short and a lost executor only recomputes from the last written round.
-"""
+"""Connected components of a graph given by its links."""
 
 from __future__ import annotations
 
@@ -23,60 +8,6 @@ from pyspark.sql import functions as F
 from casework.session import discard, materialize_at, work_folder
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    node: str,
-    key: str,
-    checkpoint_every: int = 1,
-    max_rounds: int = 1000,
-) -> DataFrame:
-    """Label every node with the smallest node id of its component → (node, cluster_id).
-
-    `nodes` holds distinct node ids; `edges` holds distinct (node, key) pairs.
-    """
-    spark = nodes.sparkSession
-    run = work_folder(spark, "components")
-    # The edge list is read in every round, so it is materialized once.
-    e, _ = materialize_at(edges.select(node, key), f"{run}/edges")
-    labels = nodes.select(F.col(node), F.col(node).alias("label"))
-    previous: str | None = None
-    for round_no in range(1, max_rounds + 1):
-        key_label = e.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
-        offered = e.join(key_label, key).groupBy(node).agg(F.min("key_label").alias("offered"))
-        offered_labels = labels.join(offered, node, "left").select(
-            node,
-            F.least("label", F.coalesce("offered", "label")).alias("label"),
-            F.col("label").alias("_old"),
-        )
-        # Pointer jumping: a node also takes its label's label, which halves the distance
-        # along chains every round. Many nodes share one label, so this join is skewed on
-        # the left side only, where adaptive execution splits it.
-        parents = offered_labels.select(F.col(node).alias("_parent"), F.col("label").alias("_grand"))
-        updated = (
-            offered_labels.join(parents, offered_labels["label"] == parents["_parent"], "left")
-            .select(
-                node,
-                F.least("label", F.coalesce("_grand", "label")).alias("label"),
-                "_old",
-            )
-            .select(node, "label", (F.col("label") < F.col("_old")).alias("changed"))
-        )
-        if round_no % checkpoint_every == 0:
-            updated, path = materialize_at(updated, f"{run}/labels-{round_no}")
-            if previous is not None:
-                # Written labels of the round before are no longer read by anything.
-                discard(spark, previous)
-            previous = path
-        else:
-            updated = updated.cache()
-        n_changed = updated.filter("changed").count()
-        labels = updated.select(node, "label")
-        if n_changed == 0:
-            return labels.select(node, F.col("label").alias("cluster_id"))
-    raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
-
-
 def linked_components(links: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 100) -> DataFrame:
     """Connected components of the graph whose edges are `links` → (node, component).
 

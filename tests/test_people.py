@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from casework import jobs
-from casework.operators.graph import connected_components
+from casework.operators.graph import linked_components
 from casework.plans import people
 
 TOKENS = ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A',
@@ -82,15 +82,10 @@ def test_person_clusters_match_union_find(spark, data_dir, scale):
     assert any(size > 1 for _, size in got.values())
 
 
-def test_connected_components_on_a_chain_and_a_hub(spark):
-    # A chain a-b-c-d through keys, a hub key shared by five nodes, and a lone node.
-    edges = [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("c", "k3"), ("d", "k3")]
-    edges += [(f"h{i}", "hub") for i in range(5)]
-    nodes = sorted({n for n, _ in edges} | {"z"})
-    e = spark.createDataFrame(edges, "node string, key string")
-    n = spark.createDataFrame([(x,) for x in nodes], "node string")
-    got = {r["node"]: r["cluster_id"] for r in connected_components(n, e, "node", "key").collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", **{f"h{i}": "h0" for i in range(5)}, "z": "z"}
+def test_components_of_a_chain_and_a_hub(spark):
+    links = [("a", "b"), ("c", "b"), ("c", "d"), ("z", "z"), *[("h0", f"h{i}") for i in range(1, 5)]]
+    got = {r["node"]: r["component"] for r in linked_components(spark.createDataFrame(links, "a string, b string")).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", **{f"h{i}": "h0" for i in range(5)}}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -112,20 +107,16 @@ def test_repeat_clients_have_two_or_more_rows(spark, data_dir):
     assert df.filter("n_documents > n_requests OR n_posted > n_requests").count() == 0
 
 
+def _chain(spark, n):
+    """A chain of made-up records, each linked with the next."""
+    return spark.createDataFrame([(f"n{i:04d}", f"n{i + 1:04d}") for i in range(n - 1)], "a string, b string")
+
+
 def test_long_chain_converges_in_few_rounds(spark):
-    # A chain of 400 made-up records, each sharing one key with the next.
-    n = 400
-    edges = [(f"n{i:04d}", f"k{i}") for i in range(n)] + [(f"n{i + 1:04d}", f"k{i}") for i in range(n - 1)]
-    e = spark.createDataFrame(edges, "node string, key string")
-    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)], "node string")
-    got = connected_components(nodes, e, "node", "key", max_rounds=30).collect()
-    assert {r["cluster_id"] for r in got} == {"n0000"} and len(got) == n
+    got = linked_components(_chain(spark, 400), max_rounds=20).collect()
+    assert {r["component"] for r in got} == {"n0000"} and len(got) == 400
 
 
 def test_unconverged_components_raise(spark):
-    n = 50
-    edges = [(f"n{i:04d}", f"k{i}") for i in range(n)] + [(f"n{i + 1:04d}", f"k{i}") for i in range(n - 1)]
-    e = spark.createDataFrame(edges, "node string, key string")
-    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(n)], "node string")
     with pytest.raises(RuntimeError):
-        connected_components(nodes, e, "node", "key", max_rounds=1)
+        linked_components(_chain(spark, 50), max_rounds=1)
