@@ -25,10 +25,15 @@ def _cells(columns: list[str]) -> list[Column]:
     return [F.col(c) if c == "document_id" else null_if_token(c).alias(c) for c in columns]
 
 
-def _latest(exports: DataFrame, fields: list[str], day: str | None) -> DataFrame:
-    """The fields of each request's latest row, exported up to the end of `day` if given."""
-    if day is not None:
-        exports = exports.filter(F.col("exported_at") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz"))
+def _upto(exports: DataFrame, day: str | None) -> DataFrame:
+    """The rows exported up to the end of `day`, if given."""
+    if day is None:
+        return exports
+    return exports.filter(F.col("exported_at") < F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz"))
+
+
+def _latest(exports: DataFrame, fields: list[str]) -> DataFrame:
+    """The fields of each request's latest row."""
     latest = exports.groupBy("document_id").agg(F.max(F.struct("exported_at", *_cells(fields))).alias("latest"))
     return latest.select("document_id", "latest.*")
 
@@ -41,14 +46,19 @@ def current_requests(
     A request takes its latest full re-export, or else its base rows, repeated ones included. A
     status update later than that replaces the six updated fields, nulls included.
     `last_exported_at` is the export time of the newest row used, null for untouched base rows.
+
+    What later exports say of a request is joined first, as it is narrow: the wide base rows are then
+    dealt out once, and not sorted.
     """
     fields = [c for c in columns if c != "document_id"]
-    full = _latest(reexports, fields, day)
-    untouched = base.select(*_cells(["document_id", *fields])).join(full.select("document_id"), "document_id", "left_anti")
-    rows = full.unionByName(untouched.withColumn("exported_at", F.lit(None).cast("timestamp_ntz")))
     updated = [c for c in fields if c in UPDATE_FIELDS]
-    update = F.struct("exported_at", *updated).alias("update")
-    rows = rows.join(_latest(updates, updated, day).select("document_id", update), "document_id", "left")
+    reexports, updates = _upto(reexports, day), _upto(updates, day)
+    latest = _latest(updates, updated).select("document_id", F.struct("exported_at", *updated).alias("update"))
+    full = _latest(reexports, fields).join(latest, "document_id", "left")
+    replaced = reexports.select("document_id", F.lit(True).alias("replaced")).distinct()
+    later = replaced.join(latest, "document_id", "full").hint("shuffle_hash")
+    untouched = base.select(*_cells(["document_id", *fields])).join(later, "document_id", "left").filter("replaced IS NULL").drop("replaced")
+    rows = full.unionByName(untouched.withColumn("exported_at", F.lit(None).cast("timestamp_ntz")))
     newer = F.col("update").isNotNull() & (F.col("exported_at").isNull() | (F.col("update.exported_at") > F.col("exported_at")))
 
     def now(c: str) -> Column:
