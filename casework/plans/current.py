@@ -158,9 +158,11 @@ def request_change_log(base: DataFrame, reexports: DataFrame) -> DataFrame:
     """
     fields = [c for c in REQUIRED_COLUMNS if c != "document_id"]
     version = F.struct(*_cells(fields)).alias("version")
-    later = reexports.select("document_id", "exported_at", version).dropDuplicates(["document_id", "exported_at"])
+    # Dealt out by request before copies are dropped, so that the history needs no second shuffle.
+    later = reexports.select("document_id", "exported_at", version).repartition("document_id").dropDuplicates(["document_id", "exported_at"])
+    # Hashing the few ids spares sorting the wide base rows.
     first = (
-        base.join(reexports.select("document_id").distinct(), "document_id", "left_semi")
+        base.join(reexports.select("document_id").distinct().hint("shuffle_hash"), "document_id", "left_semi")
         .select("document_id", version)
         .groupBy("document_id")
         .agg(F.min("version").alias("version"), F.max("version").alias("other"))
