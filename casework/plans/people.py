@@ -131,19 +131,18 @@ def person_clusters(raw: DataFrame) -> DataFrame:
         F.when(ck.isNotNull() & dob.isNotNull(),
                F.concat_ws("\u0001", F.lit("K2"), ck, dob.cast("string"))).alias("k2"),
     ).filter(F.col("document_id").isNotNull())
-    edges = (
-        base.select("document_id", F.explode(F.array("k1", "k2")).alias("key"))
-        .filter(F.col("key").isNotNull())
-        .distinct()
-    )
-    low = edges.groupBy("key").agg(F.min("document_id").alias("low")).withColumn("h", F.hash("key"))
+    # Rows that repeat a key and id stay until the links are made, which drops them without a shuffle of all keys.
+    edges = base.select("document_id", F.explode(F.array("k1", "k2")).alias("key")).filter(F.col("key").isNotNull())
+    low = edges.groupBy("key").agg(F.min("document_id").alias("low"), F.max("document_id").alias("high")).filter("low < high")
+    # Only shared keys are hashed; the long side need not be sorted.
+    low = low.select("key", "low", F.hash("key").alias("h")).hint("shuffle_hash")
     links = edges.withColumn("h", F.hash("key")).join(low, ["key", "h"]).select(F.col("document_id").alias("a"), F.col("low").alias("b"))
-    found = linked_components(links).withColumnRenamed("node", "document_id")
-    labels = (
+    found = linked_components(links).withColumn("h", F.hash("component"))
+    # Ids without a link are their own cluster, so only linked ones are counted.
+    size = found.groupBy("component").agg(F.count(F.lit(1)).alias("size")).withColumn("h", F.hash("component"))
+    found = found.join(size, ["component", "h"]).select(F.col("node").alias("document_id"), "component", "size")
+    return (
         base.select("document_id").distinct()
-        .join(found, "document_id", "left")
-        .select("document_id", F.coalesce("component", "document_id").alias("cluster_id"))
-        .withColumn("h", F.hash("cluster_id"))
+        .join(found.hint("shuffle_hash"), "document_id", "left")
+        .select("document_id", F.coalesce("component", "document_id").alias("cluster_id"), F.coalesce("size", F.lit(1)).cast("bigint").alias("cluster_size"))
     )
-    size = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")).withColumn("h", F.hash("cluster_id"))
-    return labels.join(size, ["cluster_id", "h"]).select("document_id", "cluster_id", "cluster_size")
