@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from casework.llm import line_dedup
 from casework.llm.exact_dedup import exact_duplicates
 from casework.llm.licence_scan import known_licences, scan_licences
 from casework.llm.line_dedup import drop_duplicate_lines, mark_duplicate_lines, named_lines, similar_lines
@@ -139,6 +140,17 @@ def test_line_dedup_links_nearly_all_similar_lines(spark):
     assert sum(group[a] == group[b] for a, b in similar) >= 0.98 * len(similar)
 
 
+def test_lines_compared_grow_with_their_number(spark, monkeypatch):
+    """Lines that share most of their text, though none is a near copy."""
+    compared = []
+    compare = line_dedup._compare
+    monkeypatch.setattr(line_dedup, "_compare", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    passage = prose(8, 60)
+    texts = spark.createDataFrame([(f"{passage} {prose(1000 + i, 30)}",) for i in range(800)], "text string")
+    assert similar_lines(named_lines(texts), WorkTables(spark, "lines")).count() == 0
+    assert sum(compared) < 60 * 800
+
+
 def test_lines_that_differ_inside_long_words_stay(spark):
     line = "See https://docs.example.com/{} for details."
     rows = [(1, line.format("storage/replication"), "a"), (2, line.format("billing/invoices"), "a")]
