@@ -1,91 +1,70 @@
 """Alerts for posted cases whose court date passed a week ago without a newer export.
 
-Each request keeps the times and court dates of its exports as state, one entry per export taken. An
-event-time timer wakes it when the stream's time, the greatest export time so far, reaches the next
-due time. Late rows are kept, not dropped, so they can withdraw an alert that they disprove.
+The exports taken so far are kept beside the stream's checkpoint, one folder per micro-batch. A micro-batch
+looks only at requests that it exports itself or that have a case falling due by the stream's time, the
+greatest export time so far. What stands now is compared with what stood before, so that each alert is
+raised once, and withdrawn if a late row disproves it. All of this runs as joins and windows over
+narrow rows.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from casework.functions.cleaning import parse_us_date
 from casework.streaming.streams import run_stream, source_stream
 
 GRACE_DAYS = 7
-_MS = 1000
-_DAY = 86_400_000 * _MS
-_EPOCH = "1970-01-01 00:00:00"
-_CHANGES = "document_id string, exported bigint, court_day int, due bigint, raised boolean"
-
-
-def _micros(time: Column) -> Column:
-    """Microseconds since 1970 of a time without zone, whatever the session's time zone."""
-    days = F.datediff(time.cast("date"), F.lit(_EPOCH).cast("date")).cast("bigint")
-    seconds = days * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60
-    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
-
-
-def _time(micros: str) -> Column:
-    seconds = (F.col(micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
-    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
-
-
-def _watch(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes in a request's new exports → the alerts that are raised or withdrawn now."""
-    # Export time → the day of the court date, if the case was posted and had one, and whether an alert stands.
-    exports = {t: (day, raised) for t, day, raised in json.loads(state.get[0])} if state.exists else {}
-    if not state.hasTimedOut:
-        for batch in batches:
-            for t, day in zip(batch["exported"], batch["court_day"]):
-                exports.setdefault(int(t), (None if pd.isna(day) else int(day), False))
-    now, wake, changes = state.getCurrentWatermarkMs(), None, []
-    times = sorted(exports)
-    for t, following in zip(times, [*times[1:], None]):
-        day, raised = exports[t]
-        if day is None:
-            continue
-        due = max((day + GRACE_DAYS) * _DAY, t)
-        stands = following is None or following > due
-        if stands and not raised and due // _MS > now:
-            wake = min(wake or due, due)
-        elif stands != raised:
-            exports[t] = (day, stands)
-            changes.append((key[0], t, day, due, stands))
-    state.update((json.dumps([(t, *exports[t]) for t in times]),))
-    if wake is not None:
-        # A timer goes off once the stream's time is past it.
-        state.setTimeoutTimestamp(max(wake // _MS - 1, now + 1))
-    if changes:
-        yield pd.DataFrame(changes, columns=["document_id", "exported", "court_day", "due", "raised"]).astype({"document_id": object})
+_EXPORTS = "document_id string, exported_at timestamp_ntz, court_date date, batch_id bigint"
+
+
+def _changes(exports: DataFrame, batch_id: int) -> DataFrame:
+    """The alerts that micro-batch `batch_id` raises or withdraws, given all exports up to it."""
+    old = F.col("batch_id") < batch_id
+    # As text, which no time zone can shift on its way through Python.
+    before, now = exports.agg(F.max(F.when(old, F.col("exported_at"))).cast("string"), F.max("exported_at").cast("string")).first()
+    before, now = F.lit(before).cast("timestamp_ntz"), F.lit(now).cast("timestamp_ntz")
+    due = F.greatest(F.date_add("court_date", GRACE_DAYS).cast("timestamp_ntz"), F.col("exported_at"))
+    exports = exports.withColumn("due_at", F.when(F.col("court_date").isNotNull(), due))
+    if batch_id > 0:
+        concerned = exports.filter(~old | ((F.col("due_at") > before) & (F.col("due_at") <= now)))
+        concerned = concerned.select(F.col("document_id").alias("id")).distinct()
+        exports = exports.join(concerned, F.col("document_id").eqNullSafe(F.col("id")), "left_semi")
+    # An export that is delivered again counts as it first came.
+    first = F.min(F.struct("batch_id", "court_date", "due_at")).alias("first")
+    exports = exports.groupBy("document_id", "exported_at").agg(first).select("document_id", "exported_at", "first.*")
+    newest_first = Window.partitionBy("document_id").orderBy(F.col("exported_at").desc())
+    following = F.lag("exported_at").over(newest_first)
+    known = F.last(F.when(old, F.col("exported_at")), True).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+
+    def stands(time: Column, newer: Column) -> Column:
+        return F.coalesce((F.col("due_at") <= time) & (newer.isNull() | (newer > F.col("due_at"))), F.lit(False))
+
+    exports = exports.withColumns({"following": following, "known": known}).filter("court_date IS NOT NULL")
+    exports = exports.withColumns({"raised": stands(now, F.col("following")), "stood": old & stands(before, F.col("known"))})
+    return exports.filter("raised != stood").select("document_id", "exported_at", "court_date", "due_at", "raised")
 
 
 def overdue_court_dates_stream(
     spark: SparkSession, source: str, checkpoint: str, output: str, trigger_once: bool = True, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Write each micro-batch's raised and withdrawn alerts to `<output>/batch_id=<n>` (replaced on
-    replay): document_id, exported_at, court_date, due_at, raised. `standing_alerts` combines them."""
+    replay): document_id, exported_at, court_date, due_at, raised. `standing_alerts` combines them.
+
+    `<checkpoint>/exports` keeps the exports taken in; it belongs to the checkpoint and must stay with it."""
+    taken = f"{checkpoint.rstrip('/')}/exports"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        court_date = F.date_add(F.lit(_EPOCH).cast("date"), F.col("court_day"))
-        rows = batch.select("document_id", _time("exported").alias("exported_at"), court_date.alias("court_date"), _time("due").alias("due_at"), "raised")
-        rows.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
-
-    court_day = F.when(F.col("bail_status") == "Posted", F.datediff(parse_us_date("next_court_date"), F.lit(_EPOCH).cast("date")))
-    rows = source_stream(spark, source, max_files_per_trigger).select("document_id", _micros(F.col("exported_at")).alias("exported"), court_day.alias("court_day"))
-    # Spark drops rows that come late for the watermark. Each export therefore gives a row without a
-    # time, which can't be late, and one that only moves the stream's time on.
-    times = F.explode(F.array(F.lit(None).cast("timestamp"), F.timestamp_micros("exported"))).alias("at")
-    timed = rows.select("document_id", "exported", "court_day", times).withWatermark("at", "0 seconds")
-    changes = timed.groupBy("document_id").applyInPandasWithState(_watch, _CHANGES, "exports string", "append", GroupStateTimeout.EventTimeTimeout)
-    return run_stream(changes.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger_once)
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{taken}/batch_id={batch_id}")
+        exports = session.read.schema(_EXPORTS).parquet(taken).filter(F.col("batch_id") <= batch_id)
+        _changes(exports, batch_id).write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+
+    court_date = F.when(F.col("bail_status") == "Posted", parse_us_date("next_court_date")).alias("court_date")
+    rows = source_stream(spark, source, max_files_per_trigger).select("document_id", "exported_at", court_date)
+    return run_stream(rows.writeStream.outputMode("append").foreachBatch(write), checkpoint, trigger_once)
 
 
 def standing_alerts(spark: SparkSession, output: str) -> DataFrame:
