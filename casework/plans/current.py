@@ -17,6 +17,8 @@ from casework.schema import REQUIRED_COLUMNS
 
 # Request statuses, raw or already merged, whose bail is posted.
 POSTED = [*rules.POSTED_REQUEST_STATUSES, "New or In Process"]
+# Size of the filter that tells untouched requests. It is fixed, as every task holds the whole filter.
+FILTER_BITS = 1 << 26
 REMINDER_COLUMNS = ["facility", "attorney_name", "next_court_date", "document_id", "first_name", "last_name", "case1_case_number"]
 
 
@@ -38,6 +40,20 @@ def _latest(exports: DataFrame, fields: list[str]) -> DataFrame:
     return latest.select("document_id", "latest.*")
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `document_id` may be among `ids`, and those whose id surely isn't.
+
+    Every id sets one of `FILTER_BITS` bits. Few rows land in the first part by chance as long as there are
+    fewer ids than bits; with more, that part grows and stays right.
+    """
+    place = F.pmod(F.xxhash64("document_id"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(63).cast("int")
+    bits = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    found = rows.join(words, word == F.col("word"), "left").withColumn("found", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False)))
+    return found.filter("found").select(*rows.columns), found.filter("NOT found").select(*rows.columns)
+
+
 def current_requests(
     base: DataFrame, reexports: DataFrame, updates: DataFrame, day: str | None = None, columns: list[str] = REQUIRED_COLUMNS
 ) -> DataFrame:
@@ -47,8 +63,8 @@ def current_requests(
     status update later than that replaces the six updated fields, nulls included.
     `last_exported_at` is the export time of the newest row used, null for untouched base rows.
 
-    What later exports say of a request is joined first, as it is narrow: the wide base rows are then
-    dealt out once, and not sorted.
+    What later exports say of a request is joined first, as it is narrow. Wide base rows are dealt out
+    once, not sorted, and only if a later export may name their request; the others stay where they are.
     """
     fields = [c for c in columns if c != "document_id"]
     updated = [c for c in fields if c in UPDATE_FIELDS]
@@ -57,8 +73,10 @@ def current_requests(
     full = _latest(reexports, fields).join(latest, "document_id", "left")
     replaced = reexports.select("document_id", F.lit(True).alias("replaced")).distinct()
     later = replaced.join(latest, "document_id", "full").hint("shuffle_hash")
-    untouched = base.select(*_cells(["document_id", *fields])).join(later, "document_id", "left").filter("replaced IS NULL").drop("replaced")
-    rows = full.unionByName(untouched.withColumn("exported_at", F.lit(None).cast("timestamp_ntz")))
+    named, unnamed = split_by_ids(base.select("document_id", *fields), reexports.select("document_id").unionByName(updates.select("document_id")))
+    cells, never = _cells(["document_id", *fields]), F.lit(None).cast("timestamp_ntz").alias("exported_at")
+    kept = named.select(*cells, never).join(later, "document_id", "left").filter("replaced IS NULL").drop("replaced")
+    rows = full.unionByName(kept).unionByName(unnamed.select(*cells, never), allowMissingColumns=True)
     newer = F.col("update").isNotNull() & (F.col("exported_at").isNull() | (F.col("update.exported_at") > F.col("exported_at")))
 
     def now(c: str) -> Column:

@@ -47,6 +47,14 @@ def test_latest_export_wins_and_ties_go_to_the_full_row(exports):
     assert [r.document_id for r in current.unknown_updates(*exports).collect()] == ["nobody"]
 
 
+def test_requests_that_no_export_names_are_told_without_a_join(spark):
+    base = spark.range(20_000).selectExpr("if(id = 0, null, concat('r', id)) AS document_id", "id AS row")
+    named, unnamed = current.split_by_ids(base, spark.range(1, 40_000, 10).selectExpr("concat('r', id) AS document_id"))
+    rows = {r.row for r in named.collect()}
+    assert set(range(1, 20_000, 10)) <= rows and len(rows) < 2_050
+    assert sorted(rows | {r.row for r in unnamed.collect()}) == list(range(20_000)) and named.count() + unnamed.count() == 20_000
+
+
 def test_reminders_once_per_request_within_seven_days(exports):
     found = {(r.facility, r.document_id, r.n_cases) for r in current.court_reminders(*exports, "2025-03-26").collect()}
     assert found == {("North", "a", 1), (None, "c", 2), (None, "new", 2)}
