@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casework.plans import reports
 from casework.plans.prepare import prepare
 from casework.plans.profiling import export_quarantine
-from casework.sources.export import check_columns, read_csv_files
+from casework.sources.export import MissingColumnsError, check_columns, read_csv_files
 from casework.sources.sink import report_sink
 
 # The prepared table is deliberately not partitioned by cohort label: at scale every
@@ -64,5 +64,9 @@ def folder_dashboard(spark: SparkSession, folder: str, output_dir: str, as_of=No
     The parsed records are kept in `<output_dir>/records`.
     """
     records = f"{output_dir.rstrip('/')}/records"
-    read_csv_files(spark, folder).write.mode("overwrite").parquet(records)
+    try:
+        rows = read_csv_files(spark, folder)
+    except MissingColumnsError as error:
+        raise MissingColumnsError(error.named) from None
+    rows.write.mode("overwrite").parquet(records)
     return dashboard_refresh(spark, spark.read.parquet(records), output_dir, as_of, totals=True)
