@@ -151,6 +151,29 @@ def test_lines_compared_grow_with_their_number(spark, monkeypatch):
     assert sum(compared) < 60 * 800
 
 
+def test_lines_that_share_one_sentence_are_looked_up_once(spark):
+    """Only lines made up mostly of common passages need a search by all of their pieces."""
+
+    class Counted(WorkTables):
+        def write(self, df, name):
+            out = super().write(df, name)
+            rows[name.rpartition("-")[0]] = out.count()
+            return out
+
+    rows = {}
+    lines = [f"{prose(5000 + i, 25)} {prose(i % 5, 9)} {prose(6000 + i, 25)}" for i in range(200)]
+    copies = [f"{x} End" for x in lines[:20]]
+    texts = spark.createDataFrame([(x,) for x in lines + copies], "text string")
+    assert similar_lines(named_lines(texts), Counted(spark, "lines")).distinct().count() == 20
+    assert rows["line-pieces"] < 10 * len(lines)
+
+
+def test_shingles_start_at_every_visible_character(spark):
+    for text in ("", "a", "Two  words\tand more.", "\u00e9t\u00e9 \U0001f600\U0001f601 \u4e2d\u6587 and a longer end"):
+        found = spark.range(1).select(F.size(line_dedup.shingles(F.lit(text))).alias("n")).first().n
+        assert found == len({text[i : i + 10] for i in range(len(text)) if not text[i].isspace()})
+
+
 def test_lines_that_differ_inside_long_words_stay(spark):
     line = "See https://docs.example.com/{} for details."
     rows = [(1, line.format("storage/replication"), "a"), (2, line.format("billing/invoices"), "a")]
