@@ -168,6 +168,22 @@ def test_lines_that_share_one_sentence_are_looked_up_once(spark):
     assert rows["line-pieces"] < 10 * len(lines)
 
 
+def test_only_texts_of_likely_copies_are_fetched(spark):
+    """Lines that share one sentence with a few others meet, but their signatures rule them out."""
+
+    class Counted(WorkTables):
+        def write(self, df, name):
+            out = super().write(df, name)
+            rows.setdefault(name.rpartition("-")[0], out.count())
+            return out
+
+    rows = {}
+    lines = [f"{prose(7000 + i, 25)} {prose(i // 4, 9)} {prose(8000 + i, 25)}" for i in range(200)]
+    texts = spark.createDataFrame([(x,) for x in [*lines, *(f"{x} End" for x in lines[:20])]], "text string")
+    assert similar_lines(named_lines(texts), Counted(spark, "lines")).distinct().count() == 20
+    assert rows["key-lines"] > 100 and rows["line-texts"] == 40
+
+
 def test_shingles_start_at_every_visible_character(spark):
     for text in ("", "a", "Two  words\tand more.", "\u00e9t\u00e9 \U0001f600\U0001f601 \u4e2d\u6587 and a longer end"):
         found = spark.range(1).select(F.size(line_dedup.shingles(F.lit(text))).alias("n")).first().n
